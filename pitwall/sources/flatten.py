@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pitwall.functions import lenient_double, lenient_long
 from pitwall.sources.feed import collection_items
 
-_i = F.col("item")
-
 
 def flatten_seasons(pages: DataFrame) -> DataFrame:
+    _i = F.col("item")
     return collection_items(pages, "seasons").select(
         "series",
         lenient_long(_i.season).alias("season"),
@@ -28,6 +27,7 @@ def flatten_seasons(pages: DataFrame) -> DataFrame:
 
 
 def flatten_circuits(pages: DataFrame) -> DataFrame:
+    _i = F.col("item")
     loc = _i.Location
     return collection_items(pages, "circuits").select(
         "series",
@@ -42,6 +42,7 @@ def flatten_circuits(pages: DataFrame) -> DataFrame:
 
 
 def flatten_drivers(pages: DataFrame) -> DataFrame:
+    _i = F.col("item")
     return collection_items(pages, "drivers").select(
         "series",
         _i.driverId.alias("driver_id"),
@@ -56,6 +57,7 @@ def flatten_drivers(pages: DataFrame) -> DataFrame:
 
 
 def flatten_constructors(pages: DataFrame) -> DataFrame:
+    _i = F.col("item")
     return collection_items(pages, "constructors").select(
         "series",
         _i.constructorId.alias("constructor_id"),
@@ -66,6 +68,7 @@ def flatten_constructors(pages: DataFrame) -> DataFrame:
 
 
 def flatten_status(pages: DataFrame) -> DataFrame:
+    _i = F.col("item")
     return collection_items(pages, "status").select(
         "series",
         lenient_long(_i.statusId).alias("status_id"),
@@ -76,6 +79,7 @@ def flatten_status(pages: DataFrame) -> DataFrame:
 
 def flatten_races(pages: DataFrame) -> DataFrame:
     """All races of the schedule, including those not yet run."""
+    _i = F.col("item")
     return collection_items(pages, "races").select(
         "series",
         lenient_long(_i.season).alias("season"),

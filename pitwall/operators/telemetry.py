@@ -3,11 +3,13 @@
 Telemetry is the largest input by far. Its plan is built so that samples are
 shuffled as few times as the semantics allow:
 
-1. slicing samples into laps is a range join, done as an equi-join on
-   (session, driver, time bucket) plus the range test, so each task only
-   pairs a sample with the one or two laps of its bucket; the bucket width
-   bounds every join group, however many samples one driver logs;
-2. distance along a lap is a running sum in a window per lap;
+1. slicing samples into laps merges lap starts into each driver's sample
+   stream (shuffled once, by session and driver) and carries the current
+   lap forward in time order, so no sample is paired with laps it cannot
+   belong to; the groups are one driver's samples of one session, bounded
+   by the session's length however often a car logs;
+2. distance along a lap is a running sum in a window per lap, which reuses
+   that partitioning (session and driver are a prefix of the lap key);
 3. comparisons work per pair of laps: a compare lap and its session's
    reference lap, identified by ``(session_id, comp_driver)``.
 
@@ -20,13 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.interpolate import interpolate
+from pitwall.operators.interpolate import interpolate, interpolate_merged
 from pitwall.operators.laps import LAP_KEY, SESSION_DRIVER, fastest_lap_per_driver, ranked
 
 SAMPLE_KEY = ["session_id", "driver", "session_time_ms"]
 CHANNELS = ["speed", "throttle", "brake", "gear", "x", "y"]
 PAIR = ["session_id", "comp_driver"]
-TIME_BUCKET_MS = 60_000  # width of the time buckets that bound the lap-slicing join
+TIME_BUCKET_MS = 60_000  # bucket width of the self-join that finds overlapping laps
 GRID_STEP_M = 10.0  # distance grid for resampling laps
 MINISECTORS = 25
 
@@ -36,6 +38,30 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(SAMPLE_KEY)
 
 
+def _open_laps(spans: DataFrame, bucket_ms: int) -> DataFrame:
+    """For each lap, the earlier laps of the same driver still running at its start.
+
+    Consecutive laps can overlap by a millisecond in the feed, so a sample
+    just after a lap starts may still belong to the previous one. The pairs
+    are found with a self-join on (session, driver, time bucket): each lap is
+    listed under the buckets it covers and matched only against laps starting
+    in those buckets, so only genuinely overlapping laps are paired.
+    """
+    starts = spans.select("session_id", "driver", F.col("lap_number").alias("lap_k"),
+                          F.col("lap_start_ms").alias("start_k"),
+                          F.floor(F.col("lap_start_ms") / bucket_ms).alias("_bucket"))
+    covers = spans.select("session_id", "driver", "lap_number", "lap_start_ms", "_end",
+                          F.explode(F.sequence(F.floor(F.col("lap_start_ms") / bucket_ms),
+                                               F.floor((F.col("_end") - 1) / bucket_ms)))
+                          .alias("_bucket"))
+    earlier = (F.col("lap_start_ms") < F.col("start_k")) | (
+        (F.col("lap_start_ms") == F.col("start_k")) & (F.col("lap_number") < F.col("lap_k")))
+    return (starts.join(covers, ["session_id", "driver", "_bucket"])
+            .filter(earlier & (F.col("_end") > F.col("start_k")))
+            .groupBy("session_id", "driver", F.col("lap_k").alias("lap_number"))
+            .agg(F.collect_list(F.struct("lap_number", "lap_start_ms", "_end")).alias("_open")))
+
+
 def lap_telemetry(laps: DataFrame, samples: DataFrame,
                   bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Samples of every timed lap, with time measured from the lap start.
@@ -43,23 +69,46 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
     A sample belongs to a lap when lap start <= sample time < lap start +
     lap time; laps may overlap by a millisecond, and a sample in two laps
     appears in both. Samples outside every lap (on the grid) are absent.
-    Re-sent samples and re-delivered laps count once: they are removed after
-    the join, where the rows are already partitioned by a prefix of the
-    de-duplication key, so it costs no extra shuffle.
+
+    Lap starts are merged into the sample stream of each driver and session
+    and carried forward in time order, so samples are shuffled once, by
+    (session, driver), and never paired with laps they cannot belong to.
+    Each lap start also carries the earlier laps still running at that
+    moment (see :func:`_open_laps`). Re-sent samples are dropped in the
+    per-lap window that follows, which reuses the same partitioning.
     """
-    timed = (laps.filter(F.col("lap_time_ms").isNotNull())
+    spans = (laps.filter(F.col("lap_time_ms").isNotNull()).dropDuplicates(LAP_KEY)
              .select(*LAP_KEY, "lap_start_ms",
                      (F.col("lap_start_ms") + F.col("lap_time_ms")).alias("_end")))
-    spans = timed.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col("lap_start_ms") / bucket_ms),
-        F.floor((F.col("_end") - 1) / bucket_ms))))
-    points = samples.withColumn("_bucket", F.floor(F.col("session_time_ms") / bucket_ms))
-    t = F.col("session_time_ms")
-    joined = (points.join(spans, ["session_id", "driver", "_bucket"], "inner")
-              .filter((t >= F.col("lap_start_ms")) & (t < F.col("_end"))))
-    return (joined.dropDuplicates(["session_id", "driver", "_bucket", "lap_number",
-                                   "session_time_ms"])
-            .select(*LAP_KEY, (t - F.col("lap_start_ms")).alias("time_ms"), *CHANNELS))
+    markers = (spans.join(_open_laps(spans, bucket_ms), LAP_KEY, "left")
+               .select("session_id", "driver", F.col("lap_start_ms").alias("_t"),
+                       F.lit(0).alias("_kind"), F.col("lap_number").alias("_lap"),
+                       F.struct("lap_number", "lap_start_ms", "_end", "_open").alias("_lap_info"),
+                       *[F.lit(None).cast(samples.schema[c].dataType).alias(c) for c in CHANNELS]))
+    points = samples.select("session_id", "driver", F.col("session_time_ms").alias("_t"),
+                            F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_lap"),
+                            F.lit(None).cast(markers.schema["_lap_info"].dataType)
+                            .alias("_lap_info"), *CHANNELS)
+    w = (Window.partitionBy("session_id", "driver").orderBy("_t", "_kind", "_lap")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    current = F.last("_lap_info", ignorenulls=True).over(w)
+    tagged = points.unionByName(markers).withColumn("_cur", current).filter(F.col("_kind") == 1)
+    cur = F.col("_cur")
+    candidates = F.concat(
+        F.array(F.struct(cur.lap_number.alias("lap_number"), cur.lap_start_ms.alias("lap_start_ms"),
+                         cur._end.alias("_end"))),
+        F.coalesce(cur._open, F.array().cast(markers.schema["_lap_info"].dataType["_open"].dataType)))
+    t = F.col("_t")
+    in_laps = F.filter(candidates, lambda lap: t < lap["_end"])
+    sliced = (tagged.filter(cur.isNotNull())
+              .select("session_id", "driver", "_t", *CHANNELS, F.explode(in_laps).alias("_in"))
+              .select("session_id", "driver", F.col("_in.lap_number").alias("lap_number"),
+                      (t - F.col("_in.lap_start_ms")).alias("time_ms"), *CHANNELS))
+    per_lap = Window.partitionBy(*LAP_KEY).orderBy("time_ms")
+    first_copy = F.lag("time_ms").over(per_lap)
+    return (sliced.withColumn("_prev", first_copy)
+            .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("time_ms")))
+            .drop("_prev"))
 
 
 def lap_distance(telemetry: DataFrame) -> DataFrame:
@@ -96,21 +145,21 @@ def lap_pairs(laps: DataFrame) -> DataFrame:
                     "ref_driver", "ref_lap", "ref_time_ms"))
 
 
-def _side(distance: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
-    """Samples of one side of every pair, keyed by the pair."""
-    chosen = pairs.select(*PAIR, F.col(f"{side}_driver").alias("driver"),
-                          F.col(f"{side}_lap").alias("lap_number"),
-                          (F.col("ref_time_ms") - F.col("comp_time_ms")).alias("lap_gap_ms"))
-    return distance.join(chosen, LAP_KEY, "inner")
+def _pair_sides(pairs: DataFrame) -> DataFrame:
+    """The two laps of every pair as rows (pair, driver, lap, side, lap gap)."""
+    gap = (F.col("ref_time_ms") - F.col("comp_time_ms")).alias("lap_gap_ms")
+    return pairs.select(*PAIR, gap, F.explode(F.array(
+        F.struct(F.col("ref_driver").alias("driver"), F.col("ref_lap").alias("lap_number"),
+                 F.lit("ref").alias("side")),
+        F.struct(F.col("comp_driver").alias("driver"), F.col("comp_lap").alias("lap_number"),
+                 F.lit("comp").alias("side")))).alias("s")).select(*PAIR, "lap_gap_ms", "s.*")
 
 
 def telemetry_comparison(distance: DataFrame, pairs: DataFrame) -> DataFrame:
     """Speed, throttle, brake and gear by distance for both laps of every pair."""
-    cols = [*PAIR, "side", "driver", "lap_number", "time_ms", "distance", "speed", "throttle",
-            "brake", "gear", "lap_gap_ms"]
-    return (_side(distance, pairs, "ref").withColumn("side", F.lit("ref")).select(*cols)
-            .unionByName(_side(distance, pairs, "comp").withColumn("side", F.lit("comp"))
-                         .select(*cols)))
+    return (distance.join(_pair_sides(pairs), LAP_KEY, "inner")
+            .select(*PAIR, "side", "driver", "lap_number", "time_ms", "distance", "speed",
+                    "throttle", "brake", "gear", "lap_gap_ms"))
 
 
 def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -118,13 +167,16 @@ def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
 
     At every reference sample, the compare lap's time at the same distance
     minus the reference time; positive means the compare lap is behind.
+    Both laps of every pair come from one pass over the lap samples: the
+    compare lap's samples are the knots, the reference lap's the probes.
     """
-    knots = _side(distance, pairs, "comp").select(*PAIR, "distance", "time_ms")
-    probes = _side(distance, pairs, "ref").select(*PAIR, "time_ms", "distance")
-    found = interpolate(knots, probes, PAIR, "distance", ["time_ms"], order="time_ms",
-                        suffix="_comp")
+    both = (distance.select(*LAP_KEY, "time_ms", "distance")
+            .join(_pair_sides(pairs), LAP_KEY, "inner")
+            .withColumn("_t", F.col("time_ms")))
+    found = interpolate_merged(both, PAIR, "distance", ["_t"], F.col("side") == "comp",
+                               order="time_ms", suffix="_comp")
     return found.select(*PAIR, "time_ms", "distance",
-                        (F.col("time_ms_comp") - F.col("time_ms")).alias("delta_ms"))
+                        (F.col("_t_comp") - F.col("time_ms")).alias("delta_ms"))
 
 
 def corner_segments(sessions: DataFrame, distance: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -151,15 +203,14 @@ def corner_segments(sessions: DataFrame, distance: DataFrame, pairs: DataFrame)
                     F.coalesce(mid_next, F.col("_hi")).alias("seg_end")))
 
 
-def corner_time_loss(delta: DataFrame, segments: DataFrame) -> DataFrame:
+def corner_time_loss(delta: DataFrame, segments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Time each compare lap loses (positive) or gains in every corner segment.
 
     The delta at each segment bound is interpolated in distance over the
     pair's delta trace, clamped at its ends; the running total by corner
     equals the delta at the last bound minus the delta at the first.
     """
-    pairs = delta.select(*PAIR).distinct()
-    bounds = (segments.join(pairs, "session_id")
+    bounds = (segments.join(pairs.select(*PAIR), "session_id")
               .select(*PAIR, "corner_order", "label", F.explode(F.array(
                   F.struct(F.lit(0).alias("edge"), F.col("seg_start").alias("at")),
                   F.struct(F.lit(1).alias("edge"), F.col("seg_end").alias("at")))).alias("b"))
@@ -176,25 +227,43 @@ def corner_time_loss(delta: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def corner_summary(losses: DataFrame, worst: int = 5, best: int = 2) -> DataFrame:
-    """Per pair: the costliest and the best corners, with the net gap."""
-    net = losses.groupBy(*PAIR).agg(F.sum("time_lost_ms").alias("net_ms"))
-    cols = [*PAIR, "kind", "rank", "label", "time_lost_ms"]
-    costly = ranked(losses, PAIR, [F.desc("time_lost_ms"), F.asc("corner_order")], worst) \
-        .withColumn("kind", F.lit("worst")).select(*cols)
-    gains = ranked(losses, PAIR, [F.asc("time_lost_ms"), F.asc("corner_order")], best) \
-        .withColumn("kind", F.lit("best")).select(*cols)
-    return costly.unionByName(gains).join(net, PAIR)
-
-
-def corner_analysis(pairs: DataFrame, losses: DataFrame, summary: DataFrame) -> DataFrame:
-    """One line per compared lap: corner count, net gap, worst and best corner."""
-    totals = losses.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("corners"),
-                                       F.sum("time_lost_ms").alias("net_ms"))
-    top = (summary.filter(F.col("rank") == 1).groupBy(*PAIR)
-           .agg(F.max(F.when(F.col("kind") == "worst", F.col("label"))).alias("worst_corner"),
-                F.max(F.when(F.col("kind") == "best", F.col("label"))).alias("best_corner")))
+    """Per pair: the costliest and the best corners, with the net gap.
+
+    Both rankings and the net gap are windows over one partitioning by pair,
+    so the losses are shuffled once; ties go to the lower corner order.
+    """
+    by_pair = Window.partitionBy(*PAIR)
+    costly = by_pair.orderBy(F.desc("time_lost_ms"), F.asc("corner_order"))
+    gains = by_pair.orderBy(F.asc("time_lost_ms"), F.asc("corner_order"))
+    ranked_losses = losses.select(
+        *PAIR, "label", "time_lost_ms",
+        F.row_number().over(costly).alias("_worst"),
+        F.row_number().over(gains).alias("_best"),
+        F.sum("time_lost_ms").over(by_pair).alias("net_ms"))
+    kinds = F.filter(F.array(
+        F.when(F.col("_worst") <= worst, F.struct(F.lit("worst").alias("kind"),
+                                                  F.col("_worst").cast("bigint").alias("rank"))),
+        F.when(F.col("_best") <= best, F.struct(F.lit("best").alias("kind"),
+                                                F.col("_best").cast("bigint").alias("rank")))),
+        lambda k: k.isNotNull())
+    return (ranked_losses.filter((F.col("_worst") <= worst) | (F.col("_best") <= best))
+            .select(*PAIR, F.explode(kinds).alias("k"), "label", "time_lost_ms", "net_ms")
+            .select(*PAIR, "k.kind", "k.rank", "label", "time_lost_ms", "net_ms"))
+
+
+def corner_analysis(pairs: DataFrame, losses: DataFrame) -> DataFrame:
+    """One line per compared lap: corner count, net gap, worst and best corner.
+
+    The worst corner loses most time (lower corner order on ties) and the
+    best loses least; both come from one aggregation of the corner losses.
+    """
+    order = F.col("corner_order")
+    totals = losses.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("corners"),
+        F.sum("time_lost_ms").alias("net_ms"),
+        F.max_by("label", F.struct(F.col("time_lost_ms"), -order)).alias("worst_corner"),
+        F.min_by("label", F.struct(F.col("time_lost_ms"), order)).alias("best_corner"))
     return (totals.join(pairs.select(*PAIR, "ref_driver", "ref_lap", "comp_lap"), PAIR)
-            .join(top, PAIR, "left")
             .select(*PAIR, "ref_driver", "ref_lap", "comp_lap", "corners", "net_ms",
                     "worst_corner", "best_corner"))
 

@@ -203,7 +203,8 @@ def season_dataset_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return Warehouse.from_root(spark, root).checked_tables()
+    """Every checked table, built on raw tables checkpointed once."""
+    return Warehouse.from_root(spark, root).checkpointed().checked_tables()
 
 
 def check_unique_keys(spark, root):
@@ -227,11 +228,12 @@ def check_ranges(spark, root):
 
 
 def check_one_champion(spark, root):
-    return quality.check_one_champion(_checked(spark, root)["fct_driver_standings"])
+    return quality.check_one_champion(Warehouse.from_root(spark, root).fct_driver_standings)
 
 
 def check_champion_max_points(spark, root):
-    return quality.check_champion_has_max_points(_checked(spark, root)["fct_driver_standings"])
+    return quality.check_champion_has_max_points(
+        Warehouse.from_root(spark, root).fct_driver_standings)
 
 
 def quality_suite(spark, root):

@@ -107,7 +107,7 @@ class Timing:
 
     @cached_property
     def corner_losses(self) -> DataFrame:
-        return tl.corner_time_loss(self.delta, self.segments)
+        return tl.corner_time_loss(self.delta, self.segments, self.pairs)
 
     @cached_property
     def corner_summary(self) -> DataFrame:
@@ -262,7 +262,7 @@ def corner_summary(spark, root):
 
 def corner_analysis(spark, root):
     t = _t(spark, root)
-    return tl.corner_analysis(t.pairs, t.corner_losses, t.corner_summary)
+    return tl.corner_analysis(t.pairs, t.corner_losses)
 
 
 def minisector_dominance(spark, root):

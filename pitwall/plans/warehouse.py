@@ -91,6 +91,17 @@ class Warehouse:
         """The eleven raw tables by name."""
         return {name: getattr(self, f"raw_{name}") for name in flatten.FLATTENERS}
 
+    def checkpointed(self) -> "Warehouse":
+        """The same warehouse over raw tables checkpointed to the shared folder.
+
+        Each collection's pages are parsed once, by the checkpoint job of its
+        raw table; everything built on top then reads the materialised raw
+        tables instead of re-parsing pages for every branch of a plan.
+        """
+        raw = {name: df.checkpoint(eager=True) for name, df in self.raw_tables().items()}
+        return Warehouse.from_raw(raw, self.status_groups, first_season=self.first_season,
+                                  last_season=self.last_season)
+
     # ---------------------------------------------------------------- staging
     @cached_property
     def staged_results(self) -> DataFrame:

@@ -175,8 +175,10 @@ def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
             .withColumn("_t", F.col("time_ms")))
     found = interpolate_merged(both, PAIR, "distance", ["_t"], F.col("side") == "comp",
                                order="time_ms", suffix="_comp")
-    return found.select(*PAIR, "time_ms", "distance",
-                        (F.col("_t_comp") - F.col("time_ms")).alias("delta_ms"))
+    # A compare lap without telemetry has no trace to compare: no rows.
+    return (found.filter(F.col("_t_comp").isNotNull())
+            .select(*PAIR, "time_ms", "distance",
+                    (F.col("_t_comp") - F.col("time_ms")).alias("delta_ms")))
 
 
 def corner_segments(sessions: DataFrame, distance: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -217,7 +219,9 @@ def corner_time_loss(delta: DataFrame, segments: DataFrame, pairs: DataFrame) ->
               .select(*PAIR, "corner_order", "label", "b.edge", "b.at"))
     found = interpolate(delta, bounds, PAIR, "distance", ["delta_ms"], order="time_ms",
                         probe_x="at")
-    per_corner = (found.groupBy(*PAIR, "corner_order", "label")
+    # Pairs without a delta trace get no knots, hence null losses, and drop out.
+    per_corner = (found.filter(F.col("delta_ms").isNotNull())
+                  .groupBy(*PAIR, "corner_order", "label")
                   .agg((F.max(F.when(F.col("edge") == 1, F.col("delta_ms")))
                         - F.max(F.when(F.col("edge") == 0, F.col("delta_ms"))))
                        .alias("time_lost_ms")))

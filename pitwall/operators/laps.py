@@ -227,15 +227,28 @@ def pace_distribution(quick: DataFrame, classification: DataFrame, sessions: Dat
 
 
 def _degradation_fit(quick: DataFrame, min_laps: int) -> DataFrame:
-    laps = (quick.filter(F.col("quick_in_session") & F.col("tyre_life").isNotNull() &
-                         F.col("compound").isin(*FITTED_COMPOUNDS))
-            .withColumn("s", F.col("lap_time_ms") / 1000.0))
-    return (laps.groupBy("session_id", "compound")
-            .agg(F.count(F.lit(1)).alias("laps"),
-                 F.regr_slope("s", "tyre_life").alias("slope"),
-                 F.regr_intercept("s", "tyre_life").alias("base"),
-                 F.min("tyre_life").alias("_lo"), F.max("tyre_life").alias("_hi"))
+    """Least-squares line of lap seconds on tyre age per session and compound.
+
+    The fit is computed from plain sums of whole milliseconds and tyre ages,
+    which are exact in double precision at these magnitudes, and divided
+    once at the end; a streaming covariance would drift in the last digit
+    and could flip a rounding at the half.
+    """
+    laps = quick.filter(F.col("quick_in_session") & F.col("tyre_life").isNotNull() &
+                        F.col("compound").isin(*FITTED_COMPOUNDS))
+    x, y = F.col("tyre_life"), F.col("lap_time_ms").cast("double")
+    sums = (laps.groupBy("session_id", "compound")
+            .agg(F.count(F.lit(1)).alias("laps"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+                 F.sum(x * x).alias("_sxx"), F.sum(x * y).alias("_sxy"),
+                 F.min(x).alias("_lo"), F.max(x).alias("_hi"))
             .filter(F.col("laps") >= min_laps))
+    n, sx, sy, sxx, sxy = (F.col(c) for c in ("laps", "_sx", "_sy", "_sxx", "_sxy"))
+    den = (n * sxx - sx * sx) * 1000.0
+    fitted = F.col("_lo") < F.col("_hi")
+    return sums.select(
+        "session_id", "compound", "laps", "_lo", "_hi",
+        F.when(fitted, (n * sxy - sx * sy) / den).alias("slope"),
+        F.when(fitted, (sy * sxx - sx * sxy) / den).alias("base"))
 
 
 def tyre_degradation(quick: DataFrame, min_laps: int = 8) -> DataFrame:

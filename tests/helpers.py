@@ -44,11 +44,29 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(actual, expected, digits: int = 6) -> None:
-    a, e = normalise(actual, digits), normalise(expected, digits)
+    """Equal as multisets of rows; floats compared with a small tolerance.
+
+    Rows are ordered by their values rounded to ``digits - 2`` places, so a
+    last-digit difference cannot change the order, then compared pairwise.
+    """
+    exact_a = [tuple(_norm(v, 12) for v in r) for r in actual]
+    exact_e = [tuple(_norm(v, 12) for v in r) for r in expected]
+    def order(r):
+        return _key(tuple(_norm(v, digits - 2) for v in r))
+
+    a, e = sorted(exact_a, key=order), sorted(exact_e, key=order)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
 
 
 def assert_matches_sql(df, root: str, sql: str, digits: int = 6) -> None:

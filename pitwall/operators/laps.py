@@ -47,10 +47,13 @@ def sessions_of_type(sessions: DataFrame, types: tuple[str, ...]) -> DataFrame:
     return sessions.filter(F.col("session_type").isin(*types)).select("session_id")
 
 
-def race_classification(results: DataFrame) -> DataFrame:
-    """Finishing order of every session, drivers without a position last."""
+def race_classification(results: DataFrame, top_n: int | None = None) -> DataFrame:
+    """Finishing order of every session, drivers without a position last.
+
+    ``top_n`` keeps the first places only (podium = 3, points = 10).
+    """
     ordered = ranked(results, ["session_id"],
-                     [F.col("position").asc_nulls_last(), F.col("driver").asc()], None)
+                     [F.col("position").asc_nulls_last(), F.col("driver").asc()], top_n)
     return ordered.select(
         "session_id", "rank", "driver", "full_name", "team",
         whole_number("position").alias("position"),
@@ -89,6 +92,13 @@ def fastest_lap_per_driver(laps: DataFrame) -> DataFrame:
                        "sector2_ms", "sector3_ms", "compound", "tyre_life")
 
 
+def select_lap(laps: DataFrame, selector: str | int = "fastest") -> DataFrame:
+    """One lap per driver and session: the fastest timed lap, or lap number ``selector``."""
+    if selector == "fastest":
+        return fastest_lap_per_driver(laps)
+    return laps.filter(F.col("lap_number") == int(selector))
+
+
 def _top_finishers(classification: DataFrame, sessions: DataFrame, n: int) -> DataFrame:
     return (classification.filter(F.col("rank") <= n)
             .join(sessions_of_type(sessions, RACE_TYPES), "session_id", "left_semi")

@@ -167,6 +167,11 @@ def result_measures(results: DataFrame, by: list[str] | None = None) -> DataFram
     )
 
 
+def championships(standings: DataFrame, by: list[str]) -> DataFrame:
+    """Count of champion rows in driver standings per ``by`` (any standings columns)."""
+    return standings.groupBy(*by).agg(_count_true("is_champion").alias("championships"))
+
+
 def championship_counts(standings: DataFrame, drivers: DataFrame) -> DataFrame:
     """Driver titles per nationality; nationalities without titles show 0.
 

@@ -52,7 +52,7 @@ def team_standings(season: DataFrame) -> DataFrame:
     return out.select(*SEASON, F.col("rank").alias("position"), "team", "points")
 
 
-def cumulative_points(season: DataFrame) -> DataFrame:
+def cumulative_points(season: DataFrame, wide: bool = False, max_round: int = 24) -> DataFrame:
     """Running points per driver after every round of the season, missed rounds as 0.
 
     The season's rounds times its drivers is the output grid itself, so the
@@ -66,8 +66,16 @@ def cumulative_points(season: DataFrame) -> DataFrame:
     running = (Window.partitionBy(*SEASON, "driver").orderBy("round")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     pts = F.coalesce(F.col("_pts"), F.lit(0.0))
-    return grid.select(*SEASON, "round", "driver", pts.alias("points"),
+    long = grid.select(*SEASON, "round", "driver", pts.alias("points"),
                        F.sum(pts).over(running).alias("cumulative_points"))
+    if not wide:
+        return long
+    # One row per round, one column per driver would not scale with drivers;
+    # the wide form is one row per driver with a column per round instead.
+    values = list(range(1, max_round + 1))
+    return (long.groupBy(*SEASON, "driver").pivot("round", values)
+            .agg(F.first("cumulative_points"))
+            .withColumnsRenamed({str(r): f"round_{r}" for r in values}))
 
 
 def championship_progression(cumulative: DataFrame, season: DataFrame, top_n: int = 8) -> DataFrame:

@@ -94,3 +94,39 @@ def result_keys(staged_results: DataFrame) -> DataFrame:
     return keyed.select("series", "season_year", "round_number", "driver_id", "constructor_id",
                         "status_text", "result_key", "race_key", "season_key", "driver_key",
                         "constructor_key", "status_key")
+
+
+# Renames applied when staging each raw table (raw name -> staged name).
+STAGING_RENAMES = {
+    "seasons": {"season": "season_year", "url": "wikipedia_url"},
+    "circuits": {"lat": "latitude", "lng": "longitude", "url": "wikipedia_url"},
+    "drivers": {"code": "driver_code", "url": "wikipedia_url"},
+    "constructors": {"name": "constructor_name", "url": "wikipedia_url"},
+    "status": {"status": "status_text", "count": "occurrence_count"},
+    "races": {"season": "season_year", "round": "round_number", "date": "race_date_text",
+              "time": "race_time_utc", "url": "wikipedia_url"},
+    "results": RESULT_RENAMES,
+    "qualifying": {"season": "season_year", "round": "round_number",
+                   "position": "qualifying_position", "q1": "q1_time", "q2": "q2_time",
+                   "q3": "q3_time"},
+    "pit_stops": {"season": "season_year", "round": "round_number", "stop": "stop_number",
+                  "lap": "lap_number", "duration_s": "duration_seconds"},
+    "driver_standings": {"season": "season_year", "round": "final_round",
+                         "position": "championship_position"},
+    "constructor_standings": {"season": "season_year", "round": "final_round",
+                              "position": "championship_position"},
+}
+
+
+def stage_table(raw: DataFrame, name: str) -> DataFrame:
+    """Rename a raw table to its staged names and add its hashed keys.
+
+    Results are also reduced to one row per driver and race first; drivers
+    gain ``full_name`` (given and family name, null if either is missing).
+    """
+    df = dedupe_results(raw) if name == "results" else raw
+    df = df.withColumnsRenamed(STAGING_RENAMES[name])
+    if name == "drivers":
+        df = df.withColumn("full_name", F.concat(F.col("given_name"), F.lit(" "),
+                                                 F.col("family_name")))
+    return with_surrogate_keys(df)

@@ -10,7 +10,7 @@ landed pages to the current ones and unwrap their lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -38,18 +38,18 @@ def current_pages(pages: DataFrame) -> DataFrame:
 
     Copies (equal in request and batch) count once. For each
     (series, collection, season), with a null season as its own value, only
-    the pages of the greatest batch holding that triple count. The latest
-    batch is an aggregate joined back (null-safe on the season), so Spark
-    combines it map-side however many pages one season holds, and adaptive
-    execution can broadcast the small aggregate once it has measured it.
+    the pages of the greatest batch holding that triple count.
+
+    The latest batch is a window maximum, so every page body is parsed once
+    on one pass. A window group is one season of one collection of one
+    series: its size is fixed by the API's paging of a season (a few pages
+    per extract run), not by the size of the feed.
     """
     valid = pages.filter(is_valid_json(F.col("body"))).dropDuplicates(PAGE_IDENTITY)
-    latest = (valid.groupBy(*REFRESH_UNIT).agg(F.max("batch_id").alias("_latest_batch"))
-              .select(*[F.col(c).alias(f"_l_{c}") for c in REFRESH_UNIT], "_latest_batch"))
-    on = [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in REFRESH_UNIT]
-    return (valid.join(latest, on, "inner")
+    latest = F.max("batch_id").over(Window.partitionBy(*REFRESH_UNIT))
+    return (valid.withColumn("_latest_batch", latest)
             .filter(F.col("batch_id") == F.col("_latest_batch"))
-            .select(*valid.columns))
+            .drop("_latest_batch"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:

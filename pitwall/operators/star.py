@@ -135,11 +135,12 @@ def dim_season(seasons: DataFrame) -> DataFrame:
 def dim_status(status: DataFrame, groups: DataFrame) -> DataFrame:
     """Statuses with their group: lapped, else the lookup's group, else 'Other'.
 
-    The lookup is matched on exact text (case and spaces count). It is a
-    fixed list of a few dozen statuses, so it is broadcast.
+    The lookup is matched on exact text (case and spaces count). It is
+    usually a few dozen rows, which Spark broadcasts after measuring it; a
+    larger lookup is joined by shuffle instead.
     """
-    lookup = F.broadcast(groups.select(F.col("status").alias("status_text"),
-                                       F.col("status_group").alias("_group")))
+    lookup = groups.select(F.col("status").alias("status_text"),
+                           F.col("status_group").alias("_group"))
     st = F.col("status_text")
     return (status.withColumnsRenamed({"status": "status_text", "count": "occurrence_count"})
             .join(lookup, "status_text", "left")

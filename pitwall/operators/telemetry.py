@@ -3,14 +3,16 @@
 Telemetry is the largest input by far. Its plan is built so that samples are
 shuffled as few times as the semantics allow:
 
-1. slicing samples into laps merges lap starts into each driver's sample
-   stream (shuffled once, by session and driver) and carries the current
-   lap forward in time order, so no sample is paired with laps it cannot
-   belong to; the groups are one driver's samples of one session, bounded
-   by the session's length however often a car logs;
-2. distance along a lap is a running sum in a window per lap, which reuses
+1. re-sent samples are dropped with a map-side combined aggregate, so a
+   hot group of copies never reaches one task;
+2. slicing samples into laps merges lap starts into each driver's sample
+   stream (shuffled by session and driver) and carries the current lap
+   forward in time order, so no sample is paired with laps it cannot
+   belong to; a group is one driver's distinct sample times in one
+   session, at most one row per millisecond of the session;
+3. distance along a lap is a running sum in a window per lap, which reuses
    that partitioning (session and driver are a prefix of the lap key);
-3. comparisons work per pair of laps: a compare lap and its session's
+4. comparisons work per pair of laps: a compare lap and its session's
    reference lap, identified by ``(session_id, comp_driver)``.
 
 Values at a distance come from :func:`pitwall.operators.interpolate.interpolate`,
@@ -70,12 +72,15 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
     lap time; laps may overlap by a millisecond, and a sample in two laps
     appears in both. Samples outside every lap (on the grid) are absent.
 
-    Lap starts are merged into the sample stream of each driver and session
-    and carried forward in time order, so samples are shuffled once, by
-    (session, driver), and never paired with laps they cannot belong to.
-    Each lap start also carries the earlier laps still running at that
-    moment (see :func:`_open_laps`). Re-sent samples are dropped in the
-    per-lap window that follows, which reuses the same partitioning.
+    Re-sent samples are removed first: ``dropDuplicates`` combines copies
+    map-side before its shuffle, so even one sample sent a billion times
+    costs no more than one row per map task. After that a (session, driver)
+    stream holds at most one row per millisecond of the session.
+
+    Lap starts are then merged into the sample stream of each driver and
+    session and carried forward in time order, so samples are never paired
+    with laps they cannot belong to. Each lap start also carries the earlier
+    laps still running at that moment (see :func:`_open_laps`).
     """
     spans = (laps.filter(F.col("lap_time_ms").isNotNull()).dropDuplicates(LAP_KEY)
              .select(*LAP_KEY, "lap_start_ms",
@@ -85,7 +90,8 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
                        F.lit(0).alias("_kind"), F.col("lap_number").alias("_lap"),
                        F.struct("lap_number", "lap_start_ms", "_end", "_open").alias("_lap_info"),
                        *[F.lit(None).cast(samples.schema[c].dataType).alias(c) for c in CHANNELS]))
-    points = samples.select("session_id", "driver", F.col("session_time_ms").alias("_t"),
+    points = clean_samples(samples).select("session_id", "driver",
+                                           F.col("session_time_ms").alias("_t"),
                             F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_lap"),
                             F.lit(None).cast(markers.schema["_lap_info"].dataType)
                             .alias("_lap_info"), *CHANNELS)
@@ -100,15 +106,10 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
         F.coalesce(cur._open, F.array().cast(markers.schema["_lap_info"].dataType["_open"].dataType)))
     t = F.col("_t")
     in_laps = F.filter(candidates, lambda lap: t < lap["_end"])
-    sliced = (tagged.filter(cur.isNotNull())
-              .select("session_id", "driver", "_t", *CHANNELS, F.explode(in_laps).alias("_in"))
-              .select("session_id", "driver", F.col("_in.lap_number").alias("lap_number"),
-                      (t - F.col("_in.lap_start_ms")).alias("time_ms"), *CHANNELS))
-    per_lap = Window.partitionBy(*LAP_KEY).orderBy("time_ms")
-    first_copy = F.lag("time_ms").over(per_lap)
-    return (sliced.withColumn("_prev", first_copy)
-            .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("time_ms")))
-            .drop("_prev"))
+    return (tagged.filter(cur.isNotNull())
+            .select("session_id", "driver", "_t", *CHANNELS, F.explode(in_laps).alias("_in"))
+            .select("session_id", "driver", F.col("_in.lap_number").alias("lap_number"),
+                    (t - F.col("_in.lap_start_ms")).alias("time_ms"), *CHANNELS))
 
 
 def lap_distance(telemetry: DataFrame) -> DataFrame:

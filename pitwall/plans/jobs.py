@@ -94,7 +94,9 @@ def refresh(spark: SparkSession, pages: DataFrame, root: str,
     every write replaces exactly the partitions it covers.
     """
     seasons = latest_seasons(pages) if seasons is None else seasons
-    wanted = F.broadcast(seasons.select("series", "season"))
+    # No broadcast hint: Spark broadcasts the season list when its measured
+    # size is under the broadcast threshold and shuffles otherwise.
+    wanted = seasons.select("series", "season")
     chosen = pages.filter(F.col("collection").isin(*schemas.HISTORY_WIDE)).unionByName(
         pages.filter(F.col("collection").isin(*schemas.PER_SEASON))
         .join(wanted, ["series", "season"], "left_semi"))

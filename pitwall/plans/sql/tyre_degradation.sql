@@ -7,18 +7,30 @@ WITH q AS (
     FROM l
 )
 , laps AS (
-    SELECT l.session_id, l.compound, l.tyre_life, q.lap_time_ms / 1000.0 AS s
+    -- Tyre age in thousandths, so every sum below is an exact integer.
+    SELECT l.session_id, l.compound, CAST(round(l.tyre_life * 1000) AS BIGINT) AS t,
+           q.lap_time_ms AS y
     FROM q JOIN (SELECT DISTINCT * FROM lap_times) l
       ON l.session_id = q.session_id AND l.driver = q.driver AND l.lap_number = q.lap_number
     WHERE q.quick_in_session AND l.tyre_life IS NOT NULL
       AND l.compound IN ('SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET')
 ),
-fit AS (
-    SELECT session_id, compound, count(*) AS laps,
-           CASE WHEN var_pop(tyre_life) = 0 THEN NULL ELSE regr_slope(s, tyre_life) END AS slope,
-           CASE WHEN var_pop(tyre_life) = 0 THEN NULL ELSE regr_intercept(s, tyre_life) END AS base,
-           min(tyre_life) AS lo, max(tyre_life) AS hi
+sums AS (
+    SELECT session_id, compound, count(*) AS n,
+           sum(CAST(t AS HUGEINT)) AS st, sum(CAST(y AS HUGEINT)) AS sy,
+           sum(CAST(t AS HUGEINT) * t) AS stt, sum(CAST(t AS HUGEINT) * y) AS sty
     FROM laps GROUP BY ALL HAVING count(*) >= 8
+),
+fit AS (
+    -- Least squares in exact integers: base in ms = nb / d, slope in 1/10000 s = ns / d.
+    SELECT session_id, compound, n AS laps, n * stt - st * st AS d,
+           sy * stt - st * sty AS nb, (n * sty - st * sy) * 10000 AS ns
+    FROM sums
 )
-SELECT session_id, compound, laps, round(slope, 4) AS slope_s_per_lap, round(base, 3) AS base_lap_s
+-- Half away from zero: sign * floor((2|a| + |d|) / (2|d|)).
+SELECT session_id, compound, laps,
+       CASE WHEN d <> 0 THEN sign(ns) * sign(d) * ((2 * abs(ns) + abs(d)) // (2 * abs(d))) / 10000.0 END
+           AS slope_s_per_lap,
+       CASE WHEN d <> 0 THEN sign(nb) * sign(d) * ((2 * abs(nb) + abs(d)) // (2 * abs(d))) / 1000.0 END
+           AS base_lap_s
 FROM fit

@@ -10,7 +10,9 @@ landed pages to the current ones and unwrap their lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -40,16 +42,21 @@ def current_pages(pages: DataFrame) -> DataFrame:
     (series, collection, season), with a null season as its own value, only
     the pages of the greatest batch holding that triple count.
 
-    The latest batch is a window maximum, so every page body is parsed once
-    on one pass. A window group is one season of one collection of one
-    series: its size is fixed by the API's paging of a season (a few pages
-    per extract run), not by the size of the feed.
+    The latest batch per triple is a small aggregate of the valid pages
+    keys, combined map-side, with one row per (series, collection, season):
+    its size is bounded by the seasons of the sport's history, not by the
+    feed, so it is broadcast. Pages are kept by a semi join against it,
+    which Catalyst places before the copy removal, so only current pages
+    are shuffled, once, by page identity, and copies are combined map-side
+    first. Page bodies are never shuffled by triple, so a triple with very
+    many pages does not land on one task.
     """
     valid = pages.filter(is_valid_json(F.col("body"))).dropDuplicates(PAGE_IDENTITY)
-    latest = F.max("batch_id").over(Window.partitionBy(*REFRESH_UNIT))
-    return (valid.withColumn("_latest_batch", latest)
-            .filter(F.col("batch_id") == F.col("_latest_batch"))
-            .drop("_latest_batch"))
+    latest = (valid.groupBy(*REFRESH_UNIT).agg(F.max("batch_id").alias("_latest_batch"))
+              .select(*[F.col(c).alias(f"_unit_{c}") for c in REFRESH_UNIT], "_latest_batch"))
+    on = [F.col(c).eqNullSafe(F.col(f"_unit_{c}")) for c in REFRESH_UNIT]
+    on.append(F.col("batch_id") == F.col("_latest_batch"))
+    return valid.join(F.broadcast(latest), reduce(lambda a, b: a & b, on), "left_semi")
 
 
 def page_items(pages: DataFrame) -> DataFrame:

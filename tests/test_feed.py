@@ -77,3 +77,47 @@ def test_driver_standings_take_last_team(spark):
     pages = spark.createDataFrame([page(1, 1, "driver_standings", 2020, body)], schemas.FEED_PAGES)
     got = sorted(tuple(r) for r in flatten.flatten_driver_standings(pages).collect())
     assert got == [("gp1", 2020, 3, "a", "new", 1, 10.5, 1), ("gp1", 2020, 3, "b", None, None, 0.0, 0)]
+
+
+def test_current_pages_match_brute_force(spark):
+    # Made-up pages for the test: random requests over two series, two
+    # collections and a null season, landed by three runs, with copies and
+    # cut-short bodies, including units whose latest run only has bad bodies.
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for pid in range(400):
+        series = rng.choice(["gp1", "gp2"])
+        collection = rng.choice(["drivers", "results"])
+        season = rng.choice([None, 2024, 2025])
+        rnd = rng.choice([None, 1])
+        offset = rng.choice([0, 100])
+        batch = rng.choice([1, 2, 3])
+        body = json.dumps({"MRData": {"offset": str(offset)}})
+        if rng.random() < 0.2:
+            body = body[:10]
+        rows.append(page(pid, batch, collection, season, body, offset, rnd, series))
+    pages = spark.createDataFrame(rows, schemas.FEED_PAGES)
+
+    def valid(body):
+        try:
+            json.loads(body)
+            return True
+        except ValueError:
+            return False
+
+    identity = {}
+    for r in rows:
+        _, batch, series, collection, season, rnd, offset, _, body = r
+        if valid(body):
+            identity[(series, collection, season, rnd, offset, batch)] = True
+    latest = {}
+    for series, collection, season, _, _, batch in identity:
+        unit = (series, collection, season)
+        latest[unit] = max(latest.get(unit, batch), batch)
+    expected = sorted((k for k in identity if latest[k[:3]] == k[5]), key=repr)
+
+    got = sorted(((r.series, r.collection, r.season, r["round"], r.page_offset, r.batch_id)
+                  for r in feed.current_pages(pages).collect()), key=repr)
+    assert got == expected

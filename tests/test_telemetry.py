@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import telemetry as tl
 from pitwall.plans.timing import Timing
 
 
-def test_lap_slicing_matches_brute_force(spark, sf0001):
-    t = Timing.from_root(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lap_slicing_matches_brute_force(spark, data_dir, folder):
+    # The odd table set carries re-sent samples and repeated laps.
+    t = Timing.from_root(spark, f"{data_dir}/{folder}")
     got = t.telemetry.select("session_id", "driver", "lap_number", "time_ms").toPandas()
     laps = t.laps.filter("lap_time_ms is not null").toPandas()
     samples = t.samples_raw.dropDuplicates(tl.SAMPLE_KEY).toPandas()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.sources.feed import invalid_pages
 from pitwall.sources.flatten import flatten_results
 from pitwall.sources.tables import read_table
-from pitwall.streaming.page_ingest import read_results, start_page_ingest
+from pitwall.streaming.page_ingest import read_results, start_page_ingest, upsert_batch
 
 
 def _rows(df):
@@ -36,3 +36,15 @@ def test_out_of_order_pages_end_in_the_batch_result(spark, sf001):
     bad = invalid_pages(pages.filter("collection = 'results'")).select("page_id")
     assert _rows(spark.read.parquet(f"{state}/rejected_pages").select("page_id").distinct()) == \
         _rows(bad)
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    pages = read_table(spark, sf001, "feed_pages")
+    state = tempfile.mkdtemp(prefix="run-state-", dir="/tmp")
+    upsert_batch(spark, pages, state, micro_batch=0)
+    first = _rows(read_results(spark, state))
+    upsert_batch(spark, pages, state, micro_batch=0)
+    assert _rows(read_results(spark, state)) == first == _rows(flatten_results(pages))
+    rejected = spark.read.parquet(f"{state}/rejected_pages")
+    bad = invalid_pages(pages.filter("collection = 'results'"))
+    assert rejected.count() == bad.count()

@@ -42,7 +42,7 @@ def current_pages(pages: DataFrame) -> DataFrame:
     (series, collection, season), with a null season as its own value, only
     the pages of the greatest batch holding that triple count.
 
-    The latest batch per triple is a small aggregate of the valid pages
+    The latest batch per triple is a small aggregate over the valid pages'
     keys, combined map-side, with one row per (series, collection, season):
     its size is bounded by the seasons of the sport's history, not by the
     feed, so it is broadcast. Pages are kept by a semi join against it,

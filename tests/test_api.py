@@ -57,3 +57,27 @@ def test_championships_by_season_sum_to_titles(spark, sf001):
     per_season = reporting.championships(wh.fct_driver_standings, ["series", "season_year"])
     total = sum(r.championships for r in per_season.collect())
     assert total == wh.fct_driver_standings.filter("is_champion").count()
+
+
+def test_surrogate_keys_match_python_md5(spark, data_dir):
+    # Keys recomputed in plain Python from the natural-key columns of every row,
+    # on the table set with nulls and repeated keys.
+    import hashlib
+
+    from pitwall.functions.columns import SURROGATE_NULL
+    from pitwall.plans import warehouse
+
+    def md5(*values):
+        text = "-".join(SURROGATE_NULL if v is None else str(v) for v in values)
+        return hashlib.md5(text.encode()).hexdigest()
+
+    rows = warehouse.surrogate_keys(spark, f"{data_dir}/odd").collect()
+    assert rows
+    for r in rows:
+        assert r.season_key == md5(r.series, r.season_year)
+        assert r.race_key == md5(r.series, r.season_year, r.round_number)
+        assert r.result_key == md5(r.series, r.season_year, r.round_number, r.driver_id)
+        assert r.driver_key == md5(r.series, r.driver_id)
+        assert r.constructor_key == md5(r.series, r.constructor_id)
+        assert r.status_key == md5(r.series, r.status_text)
+    assert len({r.result_key for r in rows}) == len(rows)

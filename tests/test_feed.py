@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
+
 from pitwall import schemas
 from pitwall.sources import feed, flatten
 
@@ -121,3 +123,43 @@ def test_current_pages_match_brute_force(spark):
     got = sorted(((r.series, r.collection, r.season, r["round"], r.page_offset, r.batch_id)
                   for r in feed.current_pages(pages).collect()), key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_items_match_duckdb(spark, data_dir, folder):
+    # Items are compared as parsed JSON, since equal JSON can be written as
+    # different text.
+    from pitwall.plans import warehouse
+    from tests.helpers import duck_rows
+
+    root = f"{data_dir}/{folder}"
+    lists = " ".join(f"WHEN '{c}' THEN json_extract(body, '$.MRData.{t}.{n}[*]')"
+                     for c, (t, n) in schemas.LIST_PATHS.items())
+    sql = f"""
+        WITH valid AS (SELECT * FROM feed_pages WHERE json_valid(body)),
+        copies AS (
+            SELECT DISTINCT ON (series, collection, season, round, page_offset, batch_id) *
+            FROM valid
+        ),
+        cur AS (
+            SELECT * FROM copies
+            QUALIFY batch_id = max(batch_id) OVER (PARTITION BY series, collection, season)
+        ),
+        lists AS (
+            SELECT series, collection, season, round, page_offset,
+                   CASE collection {lists} END AS l
+            FROM cur
+        )
+        SELECT series, collection, season, round, page_offset,
+               generate_subscripts(l, 1) - 1 AS list_index, unnest(l) AS item
+        FROM lists
+    """
+
+    def canon(rows):
+        return sorted((tuple(r[:-1]) + (json.dumps(json.loads(str(r[-1])), sort_keys=True),)
+                       for r in rows), key=repr)
+
+    _, expected = duck_rows(root, sql)
+    got = [tuple(r) for r in warehouse.page_items(spark, root).collect()]
+    assert len(got) > 0
+    assert canon(got) == canon(expected)

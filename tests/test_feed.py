@@ -1,4 +1,4 @@
-"""Current-page selection and unwrapping on hand-made landed pages."""
+"""Current-page selection and unwrapping: hand-made pages, brute force and DuckDB."""
 
 from __future__ import annotations
 

@@ -29,15 +29,16 @@ SENTENCE_CUT, INNER_CUT = 8, 40
 INNER_STEP = 32
 END_OF_DOCUMENT = 1
 #: Words whose tokens a task remembers; memory is bounded by starting afresh beyond it.
-REMEMBERED = 400_000
-SLICE_BYTES = 4 << 20
+REMEMBERED = 1_500_000
+SLICE_BYTES = 8 << 20
 
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long")
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space and never join words across it.
+    """Token ids of texts, for tokenizers that drop white space and join nothing across it,
+    nor a letter with a punctuation mark after it.
 
     Each distinct word is tokenised once and remembered by its 64-bit hash.
     """
@@ -55,14 +56,14 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.ids, self.ends = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+        self.ids, self.ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
 
     def _learn(self, words: list[str], hashes: list[int]) -> None:
         for at in range(0, len(words), 256):
             part = words[at:at + 256]
             begins = np.cumsum([0] + [len(w) + 1 for w in part])
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int64)
+            ids = np.array(encoded.ids, np.int32)
             starts = np.array([s for s, _ in encoded.offsets], np.int64)
             count = np.bincount(np.searchsorted(begins, starts, side="right") - 1, minlength=len(part))
             self.ids.append(ids)
@@ -71,17 +72,19 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end-of-document id, and where each text ends."""
-        words = read_words(texts)
+        words = read_words(texts, apart=True)
         distinct, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.place) + len(distinct) > REMEMBERED:
             self._forget()
         keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.place]
+        place = np.array([self.place.get(h, -1) for h in keys], np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.place) + np.arange(len(new))
         data = words.data.tobytes()
-        self._learn([data[words.starts[first[k]]:words.ends[first[k]]].decode() for k in new],
-                    [keys[k] for k in new])
+        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+        self._learn([data[a:b].decode() for a, b in spans], distinct[new].tolist())
         self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
-        place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[back]
+        place = place[back]
         begin = self.ends[0][place]
         count = self.ends[0][place + 1] - begin
 
@@ -89,7 +92,7 @@ class WordTokenizer:
         at = words.first[1:]
         count = np.insert(count, at, 1)
         begin = np.insert(begin, at, len(self.ids[0]))
-        source = np.append(self.ids[0], END_OF_DOCUMENT)
+        source = np.append(self.ids[0], np.int32(END_OF_DOCUMENT))
         ends = np.cumsum(count)
         ids = source[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count - begin, count)]
         return ids, ends[at + np.arange(len(at))]
@@ -147,7 +150,7 @@ class _Packer:
 
     def __init__(self, length: int, stops: np.ndarray, first_sequence: int):
         self.length, self.stops, self.sequence = length, stops, first_sequence
-        self.ids, self.ends, self.totals = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids, self.ends, self.totals = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.docs: list = []
 
     def add(self, docs: list, ids: np.ndarray, ends: np.ndarray) -> dict[str, list]:

@@ -22,6 +22,8 @@ SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 #: Bytes of words of letters and digits; every non-ASCII byte counts as a letter.
 ALPHANUMERIC = (((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
                 | ((_BYTES >= 0x41) & (_BYTES <= 0x5A)) | (_BYTES >= 0x80))
+_LETTERS = ALPHANUMERIC & (_BYTES < 0x80)
+_MARKS = np.isin(_BYTES, np.frombuffer(b".,;:!?", np.uint8))
 _FOLDED = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 _EXACT = _BYTES.astype(np.uint64) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -58,8 +60,11 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]), dtype=np.uint64)
 
 
-def read_words(texts: pa.Array, member: np.ndarray = SPACED, fold: bool = False) -> Words:
-    """Words of ``texts`` (a null text has none); ``fold`` lower-cases A-Z first."""
+def read_words(texts: pa.Array, member: np.ndarray = SPACED, fold: bool = False, apart: bool = False) -> Words:
+    """Words of ``texts`` (a null text has none); ``fold`` lower-cases A-Z first.
+
+    With ``apart``, a punctuation mark after an ASCII letter or digit begins a new word.
+    """
     texts = pc.fill_null(texts.cast(pa.string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     buffer = texts.buffers()[2]
@@ -70,6 +75,10 @@ def read_words(texts: pa.Array, member: np.ndarray = SPACED, fold: bool = False)
     starts_word[1:] &= ~inside[:-1]
     ends_word = inside.copy()
     ends_word[:-1] &= ~inside[1:]
+    if apart:
+        marks = np.flatnonzero(_MARKS[data[1:]] & _LETTERS[data[:-1]]) + 1
+        starts_word[marks] = inside[marks]
+        ends_word[marks - 1] = inside[marks - 1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     starts_word[edges] = inside[edges]
     ends_word[edges - 1] = inside[edges - 1]

@@ -94,6 +94,8 @@ class PieceModel:
         """Set probabilities from piece counts; each language leans on the mean of all a little."""
         self.languages = sorted(counts)
         shares = np.array([counts[x] / max(counts[x].sum(), 1) for x in self.languages])
+        if not self.languages:
+            return self
         shares = 0.98 * shares + 0.019 * shares.mean(axis=0) + 0.001 / len(self.keys)
         # The last entry is for single bytes that no piece spells.
         self.shares = np.column_stack([shares, np.full(len(shares), 1e-7)])
@@ -128,6 +130,8 @@ class PieceModel:
         """Log probability of every text in each language, and whether it has a letter."""
         lower = pc.utf8_lower(pc.fill_null(texts, ""))
         letter = pc.match_substring_regex(lower, r"\pL").to_numpy(zero_copy_only=False).astype(bool)
+        if not self.languages:
+            return np.zeros((len(texts), 0)), letter
         words = read_words(lower, ALPHANUMERIC)
         distinct, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > REMEMBERED:
@@ -145,7 +149,7 @@ class PieceModel:
         row = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
         owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
         total = np.column_stack([np.bincount(owner, self.scores[row, k], len(texts))
-                                 for k in range(len(self.languages))]) if len(self.languages) else np.zeros((len(texts), 0))
+                                 for k in range(len(self.languages))])
         return total, letter
 
 

@@ -179,11 +179,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     ``component_id`` is the smallest id reachable over links of ``percent`` or
     more; ``kept`` is true for the document that has it. A text that is null or
     has no word has no shingle and is linked with nothing. Ids are integers.
-    Rows that share an id are each returned.
+    Rows that share an id are each returned; one without an id takes the
+    component of its text but stands for none.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = cut_lineage(texts.mapInArrow(_sketch_batches, _SKETCH))
-    filled = sketches.where("n_shingles > 0")
+    filled = sketches.where("n_shingles > 0 and id is not null")
     first = F.min(F.struct("id", "n_shingles", "bands")).alias("first")
     classes = cut_lineage(filled.groupBy("set_a", "set_b").agg(first).select("set_a", "set_b", "first.*"))
 

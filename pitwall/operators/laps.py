@@ -330,3 +330,35 @@ def approx_lap_quantiles(quick: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("laps"), q.alias("_q"))
             .select(*SESSION_DRIVER, "laps", F.col("_q")[0].alias("p10_ms"),
                     F.col("_q")[1].alias("p50_ms"), F.col("_q")[2].alias("p90_ms")))
+
+
+def lap_consistency(quick: DataFrame) -> DataFrame:
+    """Spread of each driver's representative laps in each session, in seconds.
+
+    The standard deviation (null for a single lap) answers to outliers, the
+    interquartile range does not.
+    """
+    seconds = F.col("lap_time_ms") / 1000.0
+    quartiles = F.percentile(seconds, F.array(F.lit(0.25), F.lit(0.75)))
+    return (quick.filter("quick_for_driver").groupBy(*SESSION_DRIVER)
+            .agg(F.count(F.lit(1)).alias("laps"), F.avg(seconds).alias("mean_s"),
+                 F.stddev_samp(seconds).alias("std_s"), (quartiles[1] - quartiles[0]).alias("iqr_s")))
+
+
+def stint_pace(laps: DataFrame, quick: DataFrame) -> DataFrame:
+    """Pace of every stint over its representative laps, first and last lap left out.
+
+    A stint without such a lap stays, with no laps and no times.
+    """
+    stint = [*SESSION_DRIVER, "stint"]
+    stints = (laps.filter("stint is not null").groupBy(*stint)
+              .agg(F.mode("compound", True).alias("compound"), F.min("lap_number").alias("first_lap"),
+                   F.max("lap_number").alias("last_lap")))
+    seconds = F.col("lap_time_ms") / 1000.0
+    pace = (quick.filter("quick_for_driver").select(*stint, "lap_number", "lap_time_ms").join(stints, stint)
+            .filter("lap_number > first_lap and lap_number < last_lap").groupBy(*stint)
+            .agg(F.count(F.lit(1)).alias("laps"), F.median(seconds).alias("median_s"),
+                 F.avg(seconds).alias("mean_s")))
+    return stints.join(pace, stint, "left").select(
+        *stint, "compound", "first_lap", "last_lap", F.coalesce("laps", F.lit(0)).alias("laps"),
+        "median_s", "mean_s")

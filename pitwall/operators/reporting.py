@@ -84,13 +84,14 @@ def season_summary(results: DataFrame, driver_standings: DataFrame,
                    constructors: DataFrame) -> DataFrame:
     """Per season: races, drivers and constructors with both champions' names.
 
-    A null constructor counts as one value among the constructors. Two
+    A null id counts as one value among the drivers or constructors. Two
     champion rows in a season give one row per combination.
     """
     keys = ["series", "season_year"]
     counts = results.groupBy(*keys).agg(
         F.count_distinct("round_number").alias("races"),
-        F.count_distinct("driver_id").alias("drivers"),
+        (F.count_distinct("driver_id")
+         + F.max(F.col("driver_id").isNull().cast("int"))).alias("drivers"),
         (F.count_distinct("constructor_id")
          + F.max(F.col("constructor_id").isNull().cast("int"))).alias("constructors"),
     )
@@ -218,7 +219,10 @@ def era_leaderboard(results: DataFrame, standings: DataFrame, seasons: DataFrame
                        _count_true("is_podium").alias("podiums"),
                        F.sum("points").alias("points")))
     titles = _titles(standings.join(era, ["series", "season_year"], "left"), keys, "titles")
-    return (on_results.join(titles, keys, "left")
+    # Seasons missing from the season table have a null era, which must find its titles too.
+    titles = titles.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return (on_results.join(titles, same, "left")
             .select(*keys, F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
                     "wins", "podiums", "points"))
 

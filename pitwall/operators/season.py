@@ -52,7 +52,7 @@ def team_standings(season: DataFrame) -> DataFrame:
     return out.select(*SEASON, F.col("rank").alias("position"), "team", "points")
 
 
-def cumulative_points(season: DataFrame, wide: bool = False, max_round: int = 24) -> DataFrame:
+def cumulative_points(season: DataFrame, wide: bool = False) -> DataFrame:
     """Running points per driver after every round of the season, missed rounds as 0.
 
     The season's rounds times its drivers is the output grid itself, so the
@@ -72,7 +72,7 @@ def cumulative_points(season: DataFrame, wide: bool = False, max_round: int = 24
         return long
     # One row per round, one column per driver would not scale with drivers;
     # the wide form is one row per driver with a column per round instead.
-    values = list(range(1, max_round + 1))
+    values = [r["round"] for r in rounds.select("round").distinct().orderBy("round").collect()]
     return (long.groupBy(*SEASON, "driver").pivot("round", values)
             .agg(F.first("cumulative_points"))
             .withColumnsRenamed({str(r): f"round_{r}" for r in values}))

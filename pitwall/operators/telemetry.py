@@ -112,6 +112,20 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
                     (t - F.col("_in.lap_start_ms")).alias("time_ms"), *CHANNELS))
 
 
+def chosen_lap_telemetry(chosen: DataFrame, samples: DataFrame) -> DataFrame:
+    """Samples of one chosen lap per driver and session, as :func:`lap_telemetry` has them.
+
+    ``chosen`` is a lap table with at most one lap per session and driver, so
+    the join pairs a sample with one lap at most. That side is small against
+    the samples: once Spark has measured and broadcast it, samples outside the
+    chosen laps are dropped before any shuffle.
+    """
+    spans = chosen.filter(F.col("lap_time_ms").isNotNull()).select(*LAP_KEY, "lap_start_ms", "lap_time_ms")
+    since = F.col("session_time_ms") - F.col("lap_start_ms")
+    return (samples.join(spans, SESSION_DRIVER).filter((since >= 0) & (since < F.col("lap_time_ms")))
+            .select(*LAP_KEY, since.alias("time_ms"), *CHANNELS).dropDuplicates([*LAP_KEY, "time_ms"]))
+
+
 def lap_distance(telemetry: DataFrame) -> DataFrame:
     """Distance along the lap at every sample with a speed.
 
@@ -128,16 +142,23 @@ def lap_distance(telemetry: DataFrame) -> DataFrame:
             .select(*LAP_KEY, "time_ms", "distance", *CHANNELS))
 
 
+def reference_laps(laps: DataFrame) -> DataFrame:
+    """Each session's fastest lap (lowest driver code on ties)."""
+    return ranked(fastest_lap_per_driver(laps), ["session_id"],
+                  [F.col("lap_time_ms").asc(), F.col("driver").asc()], 1) \
+        .select(*LAP_KEY, "lap_time_ms")
+
+
 def lap_pairs(laps: DataFrame) -> DataFrame:
     """Each session's reference lap against every other driver's fastest lap.
 
-    The reference is the session's fastest lap (lowest driver code on ties).
+    See :func:`reference_laps`.
     """
     fastest = fastest_lap_per_driver(laps).select("session_id", "driver", "lap_number",
                                                   "lap_time_ms")
-    ref = ranked(fastest, ["session_id"], [F.col("lap_time_ms").asc(), F.col("driver").asc()], 1) \
-        .select("session_id", F.col("driver").alias("ref_driver"),
-                F.col("lap_number").alias("ref_lap"), F.col("lap_time_ms").alias("ref_time_ms"))
+    ref = reference_laps(laps).select(
+        "session_id", F.col("driver").alias("ref_driver"), F.col("lap_number").alias("ref_lap"),
+        F.col("lap_time_ms").alias("ref_time_ms"))
     return (fastest.join(ref, "session_id")
             .filter(F.col("driver") != F.col("ref_driver"))
             .select("session_id", F.col("driver").alias("comp_driver"),
@@ -182,14 +203,12 @@ def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
                     (F.col("_t_comp") - F.col("time_ms")).alias("delta_ms")))
 
 
-def corner_segments(sessions: DataFrame, distance: DataFrame, pairs: DataFrame) -> DataFrame:
+def corner_segments(sessions: DataFrame, distance: DataFrame, reference: DataFrame) -> DataFrame:
     """One segment per corner of each session, cut halfway between corners.
 
     The outer bounds are the reference lap's least and greatest distance.
     """
-    ref = pairs.select("session_id", F.col("ref_driver").alias("driver"),
-                       F.col("ref_lap").alias("lap_number")).distinct()
-    extent = (distance.join(ref, LAP_KEY, "left_semi").groupBy("session_id")
+    extent = (distance.join(reference, LAP_KEY, "left_semi").groupBy("session_id")
               .agg(F.min("distance").alias("_lo"), F.max("distance").alias("_hi")))
     corners = (sessions.filter(F.size("corners") > 0)
                .select("session_id", F.explode("corners").alias("c"))
@@ -289,7 +308,9 @@ def _minisector_laps(distance: DataFrame, laps: DataFrame, fastest: DataFrame) -
         fastest_lap_per_driver(laps).select(*LAP_KEY), SESSION_DRIVER)
     samples = distance.join(chosen, LAP_KEY, "inner")
     total = samples.groupBy("session_id").agg(F.max("distance").alias("_total"))
-    sector = F.floor(F.col("distance") / (F.col("_total") / MINISECTORS)).cast("bigint")
+    # A lap without movement lies in the first minisector as a whole.
+    sector = F.coalesce(F.floor(F.try_divide(F.col("distance"), F.col("_total") / MINISECTORS)),
+                        F.lit(0)).cast("bigint")
     return (samples.join(total, "session_id")
             .withColumn("minisector", F.least(sector, F.lit(MINISECTORS - 1).cast("bigint"))))
 

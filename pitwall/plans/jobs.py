@@ -38,21 +38,36 @@ def set_aside_invalid(pages: DataFrame, root: str) -> int:
     return sinks.write_counted(bad, f"{root}/rejected_pages")
 
 
-def backfill(spark: SparkSession, pages: DataFrame, root: str, first: int = 1950,
-             last: int = 2026) -> DataFrame:
-    """Land the eleven raw tables for all seasons under ``root``.
+def choose_pages(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """The current pages, chosen once and kept under ``root`` by collection.
+
+    Each raw table then reads only its own collection's folder.
+    """
+    current = feed.current_pages(pages)
+    sinks.write_counted(current, f"{root}/current_pages", ["collection"])
+    return (sinks.read_landed(spark, root, "current_pages", current.schema)
+            .withColumn("is_current", F.lit(True)))
+
+
+def backfill(spark: SparkSession, pages: DataFrame, root: str, first: int | None = None,
+             last: int | None = None) -> DataFrame:
+    """Land the eleven raw tables under ``root``, for all seasons or a range of them.
 
     Invalid pages are set aside with their ids; copies count once and the
     latest run of each season wins. Per-season tables are partitioned by
-    series and season. Returns one row per non-empty table with its count.
+    series and season. With ``first`` or ``last`` they keep only that range;
+    the history-wide tables stay whole. Returns one row per non-empty table
+    with its count.
     """
     set_aside_invalid(pages, root)
-    current = feed.current_pages(pages).persist()
-    try:
-        wh = Warehouse(current, first_season=first, last_season=last)
-        return sinks.land_tables(spark, wh.raw_tables(), root)
-    finally:
-        current.unpersist()
+    current = choose_pages(spark, pages, root)
+    if first is None and last is None:
+        return sinks.land_tables(spark, Warehouse(current).raw_tables(), root)
+    first = 0 if first is None else first
+    tables = Warehouse(current, first_season=first, last_season=last).raw_tables()
+    for name in schemas.PER_SEASON:
+        tables[name] = flatten.in_season_range(tables[name], first, last)
+    return sinks.land_tables(spark, tables, root)
 
 
 def read_raw_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
@@ -89,7 +104,7 @@ def refresh(spark: SparkSession, pages: DataFrame, root: str,
 
     ``seasons`` holds (series, season); by default the latest landed season
     of each series. Only that season's partitions of the per-season tables
-    are replaced; the history-wide tables are replaced whole. Other seasons'
+    are replaced, also when the season now has no rows; the history-wide tables are replaced whole. Other seasons'
     files are never touched, and re-running gives the same end state because
     every write replaces exactly the partitions it covers.
     """
@@ -97,21 +112,18 @@ def refresh(spark: SparkSession, pages: DataFrame, root: str,
     # No broadcast hint: Spark broadcasts the season list when its measured
     # size is under the broadcast threshold and shuffles otherwise.
     wanted = seasons.select("series", "season")
-    chosen = pages.filter(F.col("collection").isin(*schemas.HISTORY_WIDE)).unionByName(
-        pages.filter(F.col("collection").isin(*schemas.PER_SEASON))
-        .join(wanted, ["series", "season"], "left_semi"))
-    current = feed.current_pages(chosen).persist()
-    try:
-        wh = Warehouse(current)
-        tables = wh.raw_tables()
-        for name in schemas.HISTORY_WIDE:
-            if not tables[name].isEmpty():
-                sinks.write_counted(tables[name], f"{root}/{name}", sinks.partitioning(name))
-        for name in schemas.PER_SEASON:
-            fresh = tables[name].join(wanted, ["series", "season"], "left_semi")
-            sinks.refresh_partitions(fresh, root, name)
-    finally:
-        current.unpersist()
+    # A page requested without a season may hold races of the wanted one.
+    per_season = pages.filter(F.col("collection").isin(*schemas.PER_SEASON))
+    chosen = reduce(DataFrame.unionByName, [
+        pages.filter(F.col("collection").isin(*schemas.HISTORY_WIDE)),
+        per_season.filter("season is null"),
+        per_season.join(wanted, ["series", "season"], "left_semi").select(pages.columns)])
+    tables = Warehouse(choose_pages(spark, chosen, root), last_season=None).raw_tables()
+    for name in schemas.HISTORY_WIDE:
+        sinks.write_counted(tables[name], f"{root}/{name}", sinks.partitioning(name))
+    for name in schemas.PER_SEASON:
+        fresh = tables[name].join(wanted, ["series", "season"], "left_semi")
+        sinks.replace_partitions(fresh, f"{root}/{name}", wanted)
     landed = read_raw_tables(spark, root, list(schemas.PER_SEASON))
     frames = []
     for name in schemas.PER_SEASON:
@@ -155,7 +167,7 @@ def build_warehouse(spark: SparkSession, raw_root: str, status_groups: DataFrame
     sinks.write_counted(checks, f"{root}/quality_report")
     failed = spark.read.parquet(f"{root}/quality_report").filter(F.col("status") == "error")
     if fail_on_error and not failed.isEmpty():
-        rules = [r.rule_name for r in failed.select("rule_name").limit(20).collect()]
+        rules = [r.rule_name for r in failed.select("rule_name").collect()]
         raise QualityGateError(f"build failed data checks: {rules}")
     return spark.createDataFrame(report, sinks.REPORT)
 
@@ -169,6 +181,23 @@ def season_backfill(spark: SparkSession, root: str) -> DataFrame:
                     new_job_dir(spark, "season_backfill"))
 
 
+def range_backfill(spark: SparkSession, root: str, first: int | None = 2010,
+                   last: int | None = None) -> DataFrame:
+    """Land the raw tables for a range of seasons and count their rows by season.
+
+    Either end may be open. History-wide tables are whole, with one count per series.
+    """
+    out = new_job_dir(spark, "range_backfill")
+    backfill(spark, read_table(spark, root, "feed_pages"), out, first, last)
+    counts = []
+    for name, df in read_raw_tables(spark, out).items():
+        season = F.col("season") if name in schemas.PER_SEASON else F.lit(None).cast("long")
+        counts.append(df.select("series", season.alias("season")).groupBy("series", "season")
+                      .agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "series", "season", "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def season_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then refresh the latest season of each series in place."""
     pages = read_table(spark, root, "feed_pages")

@@ -93,17 +93,23 @@ class Timing:
     def distance(self) -> DataFrame:
         return tl.lap_distance(self.telemetry)
 
+    @cached_property
+    def fastest_distance(self) -> DataFrame:
+        """Distance along each driver's fastest lap, the only laps that comparisons read."""
+        chosen = self.laps.join(self.fastest_laps.select(*lp.LAP_KEY), lp.LAP_KEY, "left_semi")
+        return tl.lap_distance(tl.chosen_lap_telemetry(chosen, self.samples_raw))
+
     @cached_property
     def pairs(self) -> DataFrame:
         return tl.lap_pairs(self.laps)
 
     @cached_property
     def delta(self) -> DataFrame:
-        return tl.delta_time(self.distance, self.pairs)
+        return tl.delta_time(self.fastest_distance, self.pairs)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return tl.corner_segments(self.sessions, self.distance, self.pairs)
+        return tl.corner_segments(self.sessions, self.fastest_distance, tl.reference_laps(self.laps))
 
     @cached_property
     def corner_losses(self) -> DataFrame:
@@ -115,7 +121,7 @@ class Timing:
 
     @cached_property
     def dominance(self) -> DataFrame:
-        return tl.minisector_dominance(self.distance, self.laps, self.fastest_drivers)
+        return tl.minisector_dominance(self.fastest_distance, self.laps, self.fastest_drivers)
 
 
 def _t(spark: SparkSession, root: str) -> Timing:
@@ -224,6 +230,15 @@ def season_headline(spark, root):
     return se.season_headline(t.season, t.driver_standings, t.team_standings)
 
 
+def lap_consistency(spark, root):
+    return lp.lap_consistency(_t(spark, root).quick)
+
+
+def stint_pace(spark, root):
+    t = _t(spark, root)
+    return lp.stint_pace(t.laps, t.quick)
+
+
 # ------------------------------------------------------- telemetry queries
 
 
@@ -237,7 +252,7 @@ def lap_distance(spark, root):
 
 def telemetry_comparison(spark, root):
     t = _t(spark, root)
-    return tl.telemetry_comparison(t.distance, t.pairs)
+    return tl.telemetry_comparison(t.fastest_distance, t.pairs)
 
 
 def time_at_distance(spark, root):
@@ -271,4 +286,4 @@ def minisector_dominance(spark, root):
 
 def dominance_map(spark, root):
     t = _t(spark, root)
-    return tl.dominance_map(t.distance, t.laps, t.fastest_drivers, t.dominance, t.sessions)
+    return tl.dominance_map(t.fastest_distance, t.laps, t.fastest_drivers, t.dominance, t.sessions)

@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import reporting, staging, star
-from pitwall.sources import feed, flatten
+from pitwall.session import new_job_dir
+from pitwall.sources import feed, flatten, sinks
 from pitwall.sources.tables import read_table
 
 
@@ -21,7 +22,7 @@ class Warehouse:
     """Raw tables, star schema and marts derived from landed pages."""
 
     def __init__(self, pages: DataFrame, status_groups: DataFrame | None = None,
-                 first_season: int = 1950, last_season: int = 2026):
+                 first_season: int = 1950, last_season: int | None = 2026):
         self.pages = pages
         self.status_groups = status_groups
         self.first_season = first_season
@@ -201,6 +202,18 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_root(spark, root)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written as a table in a fresh job folder, and read back from there."""
+    folder = new_job_dir(spark, name)
+    sinks.write_counted(df, f"{folder}/{name}", partition_by)
+    return sinks.read_landed(spark, folder, name, df.schema)
+
+
+def _stored_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return _stored(spark, getattr(_wh(spark, root), name), name, ["series", "season_year"])
+
+
 def page_items(spark: SparkSession, root: str) -> DataFrame:
     """Current landed pages unwrapped into one row per list element (JSON text)."""
     return feed.page_items(read_table(spark, root, "feed_pages"))
@@ -278,23 +291,28 @@ def enriched_results(spark, root):
 
 
 def fct_race_results(spark, root):
-    return _wh(spark, root).fct_race_results
+    """The fact written as a table partitioned by season, read back."""
+    return _stored_fact(spark, root, "fct_race_results")
 
 
 def fct_qualifying(spark, root):
-    return _wh(spark, root).fct_qualifying
+    """The fact written as a table partitioned by season, read back."""
+    return _stored_fact(spark, root, "fct_qualifying")
 
 
 def fct_pit_stops(spark, root):
-    return _wh(spark, root).fct_pit_stops
+    """The fact written as a table partitioned by season, read back."""
+    return _stored_fact(spark, root, "fct_pit_stops")
 
 
 def fct_driver_standings(spark, root):
-    return _wh(spark, root).fct_driver_standings
+    """The fact written as a table partitioned by season, read back."""
+    return _stored_fact(spark, root, "fct_driver_standings")
 
 
 def fct_constructor_standings(spark, root):
-    return _wh(spark, root).fct_constructor_standings
+    """The fact written as a table partitioned by season, read back."""
+    return _stored_fact(spark, root, "fct_constructor_standings")
 
 
 def dim_driver(spark, root):
@@ -322,15 +340,18 @@ def dim_status(spark, root):
 
 
 def driver_career(spark, root):
-    return _wh(spark, root).driver_career
+    """The mart written as a table, read back."""
+    return _stored(spark, _wh(spark, root).driver_career, "driver_career")
 
 
 def constructor_career(spark, root):
-    return _wh(spark, root).constructor_career
+    """The mart written as a table, read back."""
+    return _stored(spark, _wh(spark, root).constructor_career, "constructor_career")
 
 
 def season_summary(spark, root):
-    return _wh(spark, root).season_summary
+    """The mart written as a table, read back."""
+    return _stored(spark, _wh(spark, root).season_summary, "season_summary")
 
 
 def top_drivers_by_wins(spark, root):

@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pitwall import schemas
 
@@ -26,18 +25,25 @@ REFRESH_UNIT = ["series", "collection", "season"]
 
 
 def is_valid_json(body) -> F.Column:
-    """True when the page body parses as JSON (cut-short bodies do not)."""
-    return F.get_json_object(body, "$").isNotNull()
+    """True when the whole page body is one JSON document.
+
+    Cut-short bodies are not, nor is a document with text after it: as the
+    first of two array elements, only a single complete document fits.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def invalid_pages(pages: DataFrame) -> DataFrame:
     """Pages set aside because their body is not valid JSON."""
-    return pages.filter(~is_valid_json(F.col("body")) | F.col("body").isNull())
+    return pages.filter(~is_valid_json(F.col("body")))
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
     """The pages that count: valid, one copy each, latest run per season.
 
+    Pages with an ``is_current`` column have been chosen already and pass as
+    they are, so a job chooses them once for all its tables.
+
     Copies (equal in request and batch) count once. For each
     (series, collection, season), with a null season as its own value, only
     the pages of the greatest batch holding that triple count.
@@ -45,18 +51,20 @@ def current_pages(pages: DataFrame) -> DataFrame:
     The latest batch per triple is a small aggregate over the valid pages'
     keys, combined map-side, with one row per (series, collection, season):
     its size is bounded by the seasons of the sport's history, not by the
-    feed, so it is broadcast. Pages are kept by a semi join against it,
+    feed, so Spark broadcasts it once measured. Pages are kept by a semi join against it,
     which Catalyst places before the copy removal, so only current pages
     are shuffled, once, by page identity, and copies are combined map-side
     first. Page bodies are never shuffled by triple, so a triple with very
     many pages does not land on one task.
     """
+    if "is_current" in pages.columns:
+        return pages
     valid = pages.filter(is_valid_json(F.col("body"))).dropDuplicates(PAGE_IDENTITY)
     latest = (valid.groupBy(*REFRESH_UNIT).agg(F.max("batch_id").alias("_latest_batch"))
               .select(*[F.col(c).alias(f"_unit_{c}") for c in REFRESH_UNIT], "_latest_batch"))
     on = [F.col(c).eqNullSafe(F.col(f"_unit_{c}")) for c in REFRESH_UNIT]
     on.append(F.col("batch_id") == F.col("_latest_batch"))
-    return valid.join(F.broadcast(latest), reduce(lambda a, b: a & b, on), "left_semi")
+    return valid.join(latest, reduce(lambda a, b: a & b, on), "left_semi")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -86,12 +94,3 @@ def collection_items(pages: DataFrame, collection: str) -> DataFrame:
     items = F.from_json("body", schemas.envelope(collection)).getField("MRData") \
         .getField(table).getField(list_name)
     return chosen.select(*PAGE_COLUMNS, "batch_id", F.posexplode(items).alias("list_index", "item"))
-
-
-def raw_item_text(pages: DataFrame, collection: str) -> DataFrame:
-    """Like :func:`collection_items` with each element kept as JSON text."""
-    table, list_name = schemas.LIST_PATHS[collection]
-    chosen = current_pages(pages.filter(F.col("collection") == collection))
-    items = F.from_json("body", schemas.envelope(collection, StringType())).getField("MRData") \
-        .getField(table).getField(list_name)
-    return chosen.select(*PAGE_COLUMNS, F.posexplode(items).alias("list_index", "item"))

@@ -101,10 +101,15 @@ def _race_rows(pages: DataFrame, collection: str, list_name: str) -> DataFrame:
                     F.explode(F.col("race").getField(list_name)).alias("row")))
 
 
-def flatten_results(pages: DataFrame) -> DataFrame:
-    """One row per car in a race result; a driver may hold two cars."""
+def flatten_results(pages: DataFrame, with_page_season: bool = False) -> DataFrame:
+    """One row per car in a race result; a driver may hold two cars.
+
+    ``with_page_season`` adds the season the page was requested for, the unit
+    that a later extract run replaces.
+    """
     r, x = F.col("race"), F.col("row")
     return _race_rows(pages, "results", "Results").select(
+        *(["page_season"] if with_page_season else []),
         "series",
         lenient_long(r.season).alias("season"),
         lenient_long(r["round"]).alias("round"),
@@ -211,19 +216,19 @@ FLATTENERS = {
 
 
 def select_seasons(pit_stops: DataFrame, races: DataFrame, first: int = 1950,
-                   last: int = 2026, pit_stops_from: int = 2011) -> DataFrame:
+                   last: int | None = 2026, pit_stops_from: int = 2011) -> DataFrame:
     """Pit stops of the extract's season range that belong to a known race.
 
     Pit-stop data exists only from ``pit_stops_from``; rows with a null
-    season or round are dropped. The race check is a semi join, which keeps
+    season or round are dropped; without ``last`` the range has no end. The race check is a semi join, which keeps
     duplicates as they are.
     """
-    lo = max(first, pit_stops_from)
     known = races.select("series", "season", "round")
-    return (pit_stops.filter(F.col("season").between(lo, last) & F.col("round").isNotNull())
+    return (in_season_range(pit_stops, max(first, pit_stops_from), last).filter("round is not null")
             .join(known, ["series", "season", "round"], "left_semi"))
 
 
-def in_season_range(table: DataFrame, first: int = 1950, last: int = 2026) -> DataFrame:
-    """Rows of a per-season raw table whose season is in [first, last]."""
-    return table.filter(F.col("season").between(first, last))
+def in_season_range(table: DataFrame, first: int, last: int | None = None) -> DataFrame:
+    """Rows of a per-season raw table from season ``first`` to ``last`` (None: no end)."""
+    chosen = table.filter(F.col("season") >= first)
+    return chosen if last is None else chosen.filter(F.col("season") <= last)

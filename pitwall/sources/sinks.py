@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from pitwall import schemas
 
+# Marks the one row of a refreshed partition that has no rows of its own.
+FILLER = "_no_rows"
+
 REPORT = StructType([StructField("table_name", StringType(), False),
                      StructField("row_count", LongType(), False)])
 
@@ -41,27 +44,32 @@ def partitioning(name: str) -> list[str]:
 
 
 def land_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every non-empty table under ``root`` and report its row count.
+    """Write every table under ``root`` and report the row counts of those with rows.
 
-    Each table replaces its earlier contents; empty tables are neither
-    written nor listed.
+    Each table replaces its earlier contents, also when it is now empty.
     """
-    report = []
-    for name, df in tables.items():
-        if df.isEmpty():
-            continue
-        report.append((name, write_counted(df, f"{root}/{name}", partitioning(name))))
-    return spark.createDataFrame(report, REPORT)
+    counts = [(name, write_counted(df, f"{root}/{name}", partitioning(name)))
+              for name, df in tables.items()]
+    return spark.createDataFrame([c for c in counts if c[1]], REPORT)
 
 
 def read_landed(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Read a landed table back with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(f"{root}/{name}").select(*schema.fieldNames())
+    stored = StructType([*schema.fields, StructField(FILLER, BooleanType())])
+    return (spark.read.schema(stored).parquet(f"{root}/{name}")
+            .filter(F.col(FILLER).isNull()).select(*schema.fieldNames()))
 
 
-def refresh_partitions(df: DataFrame, root: str, name: str) -> int:
-    """Replace only the (series, season) partitions present in ``df``."""
-    return write_counted(df, f"{root}/{name}", partitioning(name), dynamic=True)
+def replace_partitions(df: DataFrame, path: str, covered: DataFrame) -> None:
+    """Replace the partitions of ``path`` listed in ``covered``, and no others.
+
+    ``covered`` holds the partition columns. A dynamic overwrite leaves a
+    partition as it is when no row goes there, so each covered partition also
+    gets a filler row, which :func:`read_landed` leaves out.
+    """
+    fillers = covered.distinct().withColumn(FILLER, F.lit(True))
+    write_counted(df.unionByName(fillers, allowMissingColumns=True), path, covered.columns,
+                  dynamic=True)
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.sources import feed, flatten
@@ -163,3 +164,12 @@ def test_page_items_match_duckdb(spark, data_dir, folder):
     got = [tuple(r) for r in warehouse.page_items(spark, root).collect()]
     assert len(got) > 0
     assert canon(got) == canon(expected)
+
+
+def test_only_whole_documents_are_valid(spark):
+    # Corrupted bodies, made up for the test.
+    bodies = {'{"a": [1]}': True, ' {"a": 1} ': True, '{"a": 1} xyz': False, '{"a": 1}]': False, '{"a": 1},{"b": 2}': False,
+              '{"a": [1': False, "": False, None: False, '{"a": 1}],[1': False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = {r.body: r.ok for r in rows.select("body", feed.is_valid_json(F.col("body")).alias("ok")).collect()}
+    assert found == bodies

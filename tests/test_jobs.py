@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.plans import jobs
+from pitwall.operators import reporting
+from pitwall.plans import jobs, warehouse
 from pitwall.plans.timing import Timing
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources import sinks
@@ -118,3 +119,42 @@ def test_season_dataset_has_no_nan(spark, odd):
     season = Timing.from_root(spark, odd).season
     assert season.filter(F.isnan("grid") | F.isnan("position") | F.isnan("points")).count() == 0
     assert season.groupBy("series", "year", "round", "driver").count().filter("count > 1").count() == 0
+
+
+def test_range_backfill_keeps_only_the_range(spark, sf001):
+    pages = read_table(spark, sf001, "feed_pages")
+    out = _fresh("range")
+    jobs.backfill(spark, pages, out, 2025, 2026)
+    whole = Warehouse(pages).raw_tables()
+    for name, df in jobs.read_raw_tables(spark, out).items():
+        want = whole[name].filter("season in (2025, 2026)") if name in schemas.PER_SEASON else whole[name]
+        assert _rows(df) == _rows(want)
+
+
+def test_refresh_has_no_last_season(spark, sf001):
+    # The latest season is moved to 2027 for the test, in the requests and in the pages.
+    pages = read_table(spark, sf001, "feed_pages").filter("collection in ('races', 'pit_stops')")
+    latest = pages.filter("collection = 'pit_stops'").agg(F.max("season")).first()[0]
+    moved = (pages.withColumn("season", F.when(F.col("season") == latest, 2027).otherwise(F.col("season")))
+             .withColumn("body", F.replace("body", F.lit(f'"season": "{latest}"'), F.lit('"season": "2027"')))
+             .withColumn("body", F.replace("body", F.lit(f'"season":"{latest}"'), F.lit('"season":"2027"'))))
+    stops = {r.series: r.rows_in_season for r in jobs.refresh(spark, moved, _fresh("late")).collect()
+             if r.table_name == "pit_stops"}
+    assert sum(stops.values()) == Warehouse(pages).raw_pit_stops.filter(F.col("season") == latest).count() > 0
+
+
+def test_facts_and_marts_are_written(spark, sf0001):
+    for name in ("fct_pit_stops", "season_summary"):
+        stored = getattr(warehouse, name)(spark, sf0001)
+        assert stored.inputFiles() and all(name in f for f in stored.inputFiles())
+        assert all(("season_year=" in f) == name.startswith("fct") for f in stored.inputFiles())
+        assert _rows(stored) == _rows(getattr(Warehouse.from_root(spark, sf0001), name))
+
+
+def test_titles_in_a_season_without_era_count(spark):
+    results = spark.createDataFrame([("s", 1, 1, "d", True, True, 9.0)],
+                                    "series string, season_year long, round_number long, driver_id string, "
+                                    "is_win boolean, is_podium boolean, points double")
+    standings = spark.createDataFrame([("s", 1, "d", True)], "series string, season_year long, driver_id string, is_champion boolean")
+    seasons = spark.createDataFrame([], "series string, season_year long, era string")
+    assert [tuple(r) for r in reporting.era_leaderboard(results, standings, seasons).collect()] == [("s", None, "d", 1, 1, 1, 9.0)]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitwall.plans import jobs
 from pitwall.sources.feed import invalid_pages
 from pitwall.sources.flatten import flatten_results
 from pitwall.sources.tables import read_table
@@ -48,3 +50,41 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
     rejected = spark.read.parquet(f"{state}/rejected_pages")
     bad = invalid_pages(pages.filter("collection = 'results'"))
     assert rejected.count() == bad.count()
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_pages_without_a_season_survive_later_batches(spark, odd, newest_first):
+    pages = read_table(spark, odd, "feed_pages").filter("collection = 'results'")
+    state = tempfile.mkdtemp(prefix="run-state-", dir="/tmp")
+    parts = [pages.filter(pages.season.isNull()), pages.filter("season % 2 = 0"), pages.filter("season % 2 = 1")]
+    for k, part in enumerate(parts if newest_first else parts[::-1]):
+        upsert_batch(spark, part, state, micro_batch=k)
+    assert _rows(read_results(spark, state)) == _rows(flatten_results(pages))
+
+
+def _empty_run(pages, season):
+    """The pages of ``season`` as a later run would land them without any race (made up for the test)."""
+    body = '{"MRData": {"RaceTable": {"Races": []}}}'
+    return (pages.filter(F.col("season") == season).withColumn("batch_id", F.col("batch_id") + 100)
+            .withColumn("page_id", F.col("page_id") + 1_000_000).withColumn("body", F.lit(body)))
+
+
+def test_a_later_run_without_results_empties_the_season(spark, sf0001):
+    pages = read_table(spark, sf0001, "feed_pages").filter("collection = 'results'")
+    season = pages.agg(F.max("season")).first()[0]
+    state = tempfile.mkdtemp(prefix="run-state-", dir="/tmp")
+    later = _empty_run(pages, season)
+    upsert_batch(spark, pages, state, micro_batch=0)
+    assert read_results(spark, state).filter(F.col("season") == season).count() > 0
+    upsert_batch(spark, later, state, micro_batch=1)
+    assert read_results(spark, state).filter(F.col("season") == season).count() == 0
+    assert _rows(read_results(spark, state)) == _rows(flatten_results(pages.unionByName(later)))
+
+    raw = tempfile.mkdtemp(prefix="run-raw-", dir="/tmp")
+    jobs.backfill(spark, pages, raw)
+    for _ in range(2):
+        report = {r.table_name: r.rows_in_season for r in jobs.refresh(spark, pages.unionByName(later), raw).collect()
+                  if r.series == "gp1"}
+        assert report["results"] == 0
+    landed = jobs.read_raw_tables(spark, raw, ["results"])["results"]
+    assert _rows(landed) == _rows(flatten_results(pages.unionByName(later)))

@@ -84,3 +84,34 @@ def test_results_do_not_change_after_repartition(spark, sf0001):
     b = sorted(tuple(r) for r in t2.corner_losses.collect())
     assert len(a) == len(b)
     assert all(x[:4] == y[:4] and abs(x[4] - y[4]) < 1e-6 for x, y in zip(a, b))
+
+
+def _one_driver(spark, speed):
+    """A session of one driver with two timed laps at constant speed, made up for the test."""
+    sessions = spark.createDataFrame([(1, 90.0, [(1, None, 100.0), (2, "a", 300.0)])],
+                                     "session_id long, rotation double, corners array<struct<number long, letter string, distance double>>")
+    laps = spark.createDataFrame(
+        [(1, "AAA", n, t, None, None, None, "SOFT", 1, float(n), s) for n, t, s in ((1, 12_000, 0), (2, 10_000, 12_000))],
+        "session_id long, driver string, lap_number long, lap_time_ms long, sector1_ms long, sector2_ms long, "
+        "sector3_ms long, compound string, stint long, tyre_life double, lap_start_ms long")
+    samples = spark.createDataFrame(
+        [(1, "AAA", t, speed, 50.0, False, 3, 1.0, 2.0) for t in range(0, 30_000, 500)],
+        "session_id long, driver string, session_time_ms long, speed double, throttle double, brake boolean, "
+        "gear long, x double, y double")
+    return Timing(sessions, None, laps, samples)
+
+
+def test_corners_need_no_second_driver(spark):
+    rows = _one_driver(spark, 144.0).segments.orderBy("corner_order").collect()
+    assert [(r.label, r.seg_start, r.seg_end) for r in rows] == [("T1", 0.0, 200.0), ("T2a", 200.0, 380.0)]
+
+
+def test_a_lap_without_movement_is_one_minisector(spark):
+    still = _one_driver(spark, 0.0).dominance.collect()
+    assert [(r.minisector, r.winner, r.mean_speed) for r in still] == [(0, "AAA", 0.0)]
+
+
+def test_chosen_laps_have_the_samples_of_all_laps(spark, odd):
+    t = Timing.from_root(spark, odd)
+    every = t.distance.join(t.fastest_laps.select(*tl.LAP_KEY), tl.LAP_KEY, "left_semi")
+    assert sorted(map(str, every.collect())) == sorted(map(str, t.fastest_distance.collect()))

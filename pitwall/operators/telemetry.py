@@ -33,6 +33,7 @@ PAIR = ["session_id", "comp_driver"]
 TIME_BUCKET_MS = 60_000  # bucket width of the self-join that finds overlapping laps
 GRID_STEP_M = 10.0  # distance grid for resampling laps
 MINISECTORS = 25
+BROADCAST_LAPS = 100_000  # about 6 MB of session, driver and times
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
@@ -116,11 +117,13 @@ def chosen_lap_telemetry(chosen: DataFrame, samples: DataFrame) -> DataFrame:
     """Samples of one chosen lap per driver and session, as :func:`lap_telemetry` has them.
 
     ``chosen`` is a lap table with at most one lap per session and driver, so
-    the join pairs a sample with one lap at most. That side is small against
-    the samples: once Spark has measured and broadcast it, samples outside the
-    chosen laps are dropped before any shuffle.
+    the join pairs a sample with one lap at most. Up to ``BROADCAST_LAPS`` laps,
+    which are counted here, are broadcast, so samples outside them are dropped
+    before any shuffle; more of them are joined by a shuffle.
     """
     spans = chosen.filter(F.col("lap_time_ms").isNotNull()).select(*LAP_KEY, "lap_start_ms", "lap_time_ms")
+    if chosen.select("session_id").limit(BROADCAST_LAPS + 1).count() <= BROADCAST_LAPS:
+        spans = F.broadcast(spans)
     since = F.col("session_time_ms") - F.col("lap_start_ms")
     return (samples.join(spans, SESSION_DRIVER).filter((since >= 0) & (since < F.col("lap_time_ms")))
             .select(*LAP_KEY, since.alias("time_ms"), *CHANNELS).dropDuplicates([*LAP_KEY, "time_ms"]))

@@ -52,6 +52,10 @@ def team_standings(season: DataFrame) -> DataFrame:
     return out.select(*SEASON, F.col("rank").alias("position"), "team", "points")
 
 
+#: The wide form has columns for this many rounds at least, and for every later one that was run.
+MIN_ROUND_COLUMNS = 24
+
+
 def cumulative_points(season: DataFrame, wide: bool = False) -> DataFrame:
     """Running points per driver after every round of the season, missed rounds as 0.
 
@@ -72,7 +76,8 @@ def cumulative_points(season: DataFrame, wide: bool = False) -> DataFrame:
         return long
     # One row per round, one column per driver would not scale with drivers;
     # the wide form is one row per driver with a column per round instead.
-    values = [r["round"] for r in rounds.select("round").distinct().orderBy("round").collect()]
+    latest = rounds.agg(F.max("round")).first()[0] or 0
+    values = list(range(1, max(latest, MIN_ROUND_COLUMNS) + 1))
     return (long.groupBy(*SEASON, "driver").pivot("round", values)
             .agg(F.first("cumulative_points"))
             .withColumnsRenamed({str(r): f"round_{r}" for r in values}))

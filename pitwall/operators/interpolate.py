@@ -80,3 +80,34 @@ def interpolate(knots: DataFrame, probes: DataFrame, keys: list[str], x: str,
                                suffix="_at")
     return found.select(*keys, *[F.col("_probe")[c].alias(c) for c in [probe_x, *extra]],
                         *[F.col(f"{n}_at").alias(v + suffix) for n, v in zip(names, values)])
+
+
+def resample_channels(df: DataFrame, keys: list[str], x: str, linear: list[str],
+                      held: list[str], is_knot: Column, order: str) -> DataFrame:
+    """Probe rows of ``df`` with every channel read at their position.
+
+    ``linear`` channels are interpolated, ``held`` ones keep the value of the
+    last knot at or before the probe (before the first knot: its value). Each
+    channel passes over knots where it is null and is null without any.
+    """
+    channels = linear + held
+    knots = {c: F.when(is_knot & F.col(c).isNotNull(), F.struct(F.col(x).alias("x"), F.col(c).alias("y")))
+             for c in channels}
+    tagged = df.withColumns({"_probe": (~is_knot).cast("int"), **{f"_{c}": k for c, k in knots.items()}})
+    by = [x, "_probe", order]
+    up = (Window.partitionBy(*keys).orderBy(*[F.asc(c) for c in by])
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    down = (Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in by])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (tagged.withColumns({f"_{c}_0": F.last(f"_{c}", ignorenulls=True).over(up) for c in channels})
+               .withColumns({f"_{c}_1": F.last(f"_{c}", ignorenulls=True).over(down) for c in channels})
+               .filter("_probe = 1"))
+
+    def value(c: str) -> Column:
+        before, after = F.col(f"_{c}_0"), F.col(f"_{c}_1")
+        if c in held:
+            return F.coalesce(before["y"], after["y"])
+        share = (F.col(x) - before["x"]) / (after["x"] - before["x"])
+        return F.coalesce(before["y"] + share * (after["y"] - before["y"]), before["y"], after["y"])
+
+    return carried.select(*keys, x, *[value(c).alias(c) for c in channels])

@@ -362,3 +362,25 @@ def stint_pace(laps: DataFrame, quick: DataFrame) -> DataFrame:
     return stints.join(pace, stint, "left").select(
         *stint, "compound", "first_lap", "last_lap", F.coalesce("laps", F.lit(0)).alias("laps"),
         "median_s", "mean_s")
+
+
+def race_lap_chart(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Running order and gaps at the end of every lap of every race and sprint.
+
+    A lap ends when the driver's next lap starts, or after its own time if
+    there is no next one; a last lap without a time has no end and no row.
+    Cars are compared on equal lap numbers, so a lapped car's gap is the time
+    it needed more for the same distance.
+    """
+    own = Window.partitionBy(*SESSION_DRIVER).orderBy("lap_number")
+    follows = F.lead("lap_number").over(own) == F.col("lap_number") + 1
+    end = (F.when(follows, F.lead("lap_start_ms").over(own))
+           .otherwise(F.col("lap_start_ms") + F.col("lap_time_ms")))
+    order = Window.partitionBy("session_id", "lap_number").orderBy("lap_end_ms", "driver")
+    at = F.col("lap_end_ms")
+    return (laps.join(sessions_of_type(sessions, RACE_TYPES), "session_id", "left_semi")
+            .withColumn("lap_end_ms", end).filter("lap_end_ms is not null")
+            .select(*LAP_KEY, "lap_end_ms",
+                    F.row_number().over(order).cast("bigint").alias("running_position"),
+                    (at - F.first("lap_end_ms").over(order)).alias("gap_to_leader_ms"),
+                    (at - F.lag("lap_end_ms").over(order)).alias("interval_ms")))

@@ -265,3 +265,62 @@ def season_results_matrix(results: DataFrame, rounds: int = 24) -> DataFrame:
             .agg(F.first("finish_position", ignorenulls=True)))
     cols = [F.col(str(r)).cast("bigint").alias(f"round_{r}") for r in values]
     return wide.select("series", "season_year", "driver_id", *cols)
+
+
+def _by_dimension(fact: DataFrame, dimensions: dict[str, str], *measures: F.Column) -> DataFrame:
+    """``measures`` of ``fact`` per series and value of each dimension; values become text."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(c).cast("string").alias("value"))
+                      for name, c in dimensions.items()])
+    return (fact.withColumn("_by", F.explode(pairs)).groupBy("series", "_by.dimension", "_by.value")
+            .agg(*measures))
+
+
+def report_measures(results: DataFrame, qualifying: DataFrame, pit_stops: DataFrame, standings: DataFrame,
+                    races: DataFrame, seasons: DataFrame) -> DataFrame:
+    """All report measures by season, era, race, driver, constructor, status and circuit.
+
+    ``results`` are the enriched ones, which carry the status. Each fact is
+    reduced by itself and the few rows left are put together. A measure whose
+    fact lacks a dimension is null there.
+    """
+    eras = seasons.groupBy("series", "season_year").agg(F.min("era").alias("era"))
+    race = ["series", "season_year", "round_number"]
+    circuits = races.groupBy(*race).agg(F.min("circuit_id").alias("circuit_id"))
+    name = F.concat(F.col("season_year").cast("string"), F.lit("|"), F.col("round_number").cast("string"))
+
+    def with_era(fact: DataFrame) -> DataFrame:
+        return fact.join(eras, ["series", "season_year"], "left")
+
+    def of_races(fact: DataFrame) -> DataFrame:
+        return with_era(fact).withColumn("race", name)
+
+    season = {"season": "season_year", "era": "era"}
+    driver, team = {"driver": "driver_id"}, {"constructor": "constructor_id"}
+    place = {"race": "race", "circuit": "circuit_id"}
+    flags = {"wins": "is_win", "podiums": "is_podium", "poles": "is_pole", "dnfs": "is_dnf"}
+    parts = [
+        _by_dimension(of_races(results), {**season, **driver, **team, **place, "status": "status_text"},
+                      F.count(F.lit(1)).alias("race_entries"), F.sum("points").alias("points"),
+                      F.count_if(~F.col("is_dnf")).alias("finishes"),
+                      *[_count_true(flag).alias(c) for c, flag in flags.items()]),
+        _by_dimension(of_races(qualifying.join(circuits, race, "left")), {**season, **driver, **team, **place},
+                      F.min("best_qualifying_seconds").alias("pole_time_s")),
+        _by_dimension(of_races(pit_stops.join(circuits, race, "left")), {**season, **driver, **place},
+                      F.avg("duration_seconds").alias("avg_pit_stop_s")),
+        _by_dimension(with_era(standings), {**season, **driver, **team},
+                      _count_true("is_champion").alias("championships")),
+    ]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    # Every measure comes from one part, so its maximum is its only value.
+    counts = ["race_entries", "wins", "podiums", "poles", "dnfs", "finishes", "championships"]
+    values = ["points", "avg_pit_stop_s", "pole_time_s"]
+    found = together.groupBy("series", "dimension", "value").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts], *[F.max(c).alias(c) for c in values])
+    titled = F.col("dimension").isin(*season, *driver, *team)
+    return found.select(
+        "series", "dimension", "value", "race_entries", "wins", "podiums", "poles", "points", "dnfs",
+        F.try_divide("wins", "race_entries").alias("win_rate"),
+        F.try_divide("finishes", "race_entries").alias("finish_rate"),
+        F.when(titled, F.col("championships")).alias("championships"), "avg_pit_stop_s", "pole_time_s")

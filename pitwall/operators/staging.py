@@ -7,10 +7,12 @@ keys are unique only within a series, so every key hashes the series too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import lap_time_seconds, surrogate_key
+from pitwall.functions import iso_date, lap_time_seconds, surrogate_key
 
 # Natural key columns hashed into each staged table's surrogate keys.
 SURROGATE_KEYS = {
@@ -103,7 +105,7 @@ STAGING_RENAMES = {
     "drivers": {"code": "driver_code", "url": "wikipedia_url"},
     "constructors": {"name": "constructor_name", "url": "wikipedia_url"},
     "status": {"status": "status_text", "count": "occurrence_count"},
-    "races": {"season": "season_year", "round": "round_number", "date": "race_date_text",
+    "races": {"season": "season_year", "round": "round_number", "date": "race_date",
               "time": "race_time_utc", "url": "wikipedia_url"},
     "results": RESULT_RENAMES,
     "qualifying": {"season": "season_year", "round": "round_number",
@@ -119,14 +121,37 @@ STAGING_RENAMES = {
 
 
 def stage_table(raw: DataFrame, name: str) -> DataFrame:
-    """Rename a raw table to its staged names and add its hashed keys.
+    """Rename a raw table to its staged names, type its dates and add its hashed keys.
 
     Results are also reduced to one row per driver and race first; drivers
     gain ``full_name`` (given and family name, null if either is missing).
     """
     df = dedupe_results(raw) if name == "results" else raw
     df = df.withColumnsRenamed(STAGING_RENAMES[name])
+    df = df.withColumns({c: iso_date(c) for c in ("race_date", "date_of_birth") if c in df.columns})
     if name == "drivers":
         df = df.withColumn("full_name", F.concat(F.col("given_name"), F.lit(" "),
                                                  F.col("family_name")))
     return with_surrogate_keys(df)
+
+
+def column_catalogue(staged: dict[str, DataFrame], row_counts: dict[str, int]) -> DataFrame:
+    """Type, row count, filled and distinct values of every column but the hashed keys.
+
+    All columns' values are counted in one aggregation by table, column and
+    value, so a column with very many distinct values is spread over all tasks.
+    """
+    columns, values = [], []
+    for name, df in staged.items():
+        kept = [f for f in df.schema if f.name not in SURROGATE_KEYS]
+        columns += [(name, f.name, f.dataType.simpleString(), row_counts[name]) for f in kept]
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
+                          for f in kept])
+        values.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)))
+    key = ["table_name", "column_name"]
+    counted = (reduce(DataFrame.unionByName, values).filter("value is not null")
+               .groupBy(*key, "value").agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy(*key).agg(F.sum("rows").alias("non_null"), F.count(F.lit(1)).alias("distinct_values")))
+    listed = counted.sparkSession.createDataFrame(
+        columns, "table_name string, column_name string, data_type string, row_count long")
+    return listed.join(counted, key, "left").na.fill(0, ["non_null", "distinct_values"])

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.interpolate import interpolate, interpolate_merged
+from pitwall.operators.interpolate import interpolate, interpolate_merged, resample_channels
 from pitwall.operators.laps import LAP_KEY, SESSION_DRIVER, fastest_lap_per_driver, ranked
 
 SAMPLE_KEY = ["session_id", "driver", "session_time_ms"]
@@ -357,3 +357,46 @@ def dominance_map(distance: DataFrame, laps: DataFrame, fastest: DataFrame,
                        x_rot.alias("x_rot"), y_rot.alias("y_rot")))
     return rotated.select("*", F.lead("x_rot").over(w).alias("next_x"),
                           F.lead("y_rot").over(w).alias("next_y"))
+
+
+def telemetry_comparison_grid(distance: DataFrame, pairs: DataFrame, step_m: float = GRID_STEP_M) -> DataFrame:
+    """Both laps of every pair on one grid of distances, up to the reference lap's end.
+
+    ``distance`` holds each driver's fastest lap. Every lap is resampled onto
+    its session's grid once; the reference lap is then joined to all others.
+    """
+    reference = pairs.select("session_id", F.col("ref_driver").alias("driver")).distinct()
+    grid = (distance.join(reference, SESSION_DRIVER, "left_semi").groupBy("session_id")
+            .agg(F.floor(F.max("distance") / step_m).alias("_last")))
+    probes = (distance.select(*SESSION_DRIVER).distinct().join(grid, "session_id")
+              .select(*SESSION_DRIVER, F.explode(F.sequence(F.lit(0), "_last")).alias("_k"))
+              .select(*SESSION_DRIVER, (F.col("_k") * step_m).alias("distance")))
+    linear, held = ["time_ms", "speed", "throttle"], ["brake", "gear"]
+    knots = distance.select(*SESSION_DRIVER, "distance", F.col("time_ms").alias("_order"),
+                            F.col("time_ms").cast("double").alias("time_ms"), "speed", "throttle", *held)
+    found = resample_channels(knots.unionByName(probes, allowMissingColumns=True), SESSION_DRIVER,
+                              "distance", linear, held, F.col("_order").isNotNull(), "_order")
+
+    def side(name: str) -> DataFrame:
+        return found.withColumnsRenamed({c: f"{name}_{c}" for c in ["driver", *linear, *held]})
+
+    return (side("comp").join(pairs.select(*PAIR, "ref_driver"), PAIR)
+            .join(side("ref"), ["session_id", "ref_driver", "distance"])
+            .select(*PAIR, "distance", "ref_driver", "ref_time_ms", "comp_time_ms",
+                    (F.col("comp_time_ms") - F.col("ref_time_ms")).alias("delta_ms"),
+                    *[f"{s}_{c}" for c in ["speed", "throttle", "brake", "gear"] for s in ("ref", "comp")]))
+
+
+def driving_profile(telemetry: DataFrame) -> DataFrame:
+    """Top speed, full-throttle share and braking share of each driver and session.
+
+    Shares are of samples with a reading; throttle above 100 counts as full.
+    """
+    per_lap = telemetry.groupBy(*LAP_KEY).agg(
+        F.count(F.lit(1)).alias("samples"), F.max("speed").alias("top_speed"),
+        F.count_if(F.col("throttle") >= 100).alias("full"), F.count("throttle").alias("throttles"),
+        F.count_if("brake").alias("braking"), F.count("brake").alias("brakes"))
+    return per_lap.groupBy(*SESSION_DRIVER).agg(
+        F.count(F.lit(1)).alias("laps"), F.sum("samples").alias("samples"), F.max("top_speed").alias("top_speed"),
+        F.try_divide(F.sum("full"), F.sum("throttles")).alias("full_throttle_share"),
+        F.try_divide(F.sum("braking"), F.sum("brakes")).alias("braking_share"))

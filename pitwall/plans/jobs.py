@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitwall import schemas
-from pitwall.operators import quality
+from pitwall.operators import audit, quality, staging
 from pitwall.plans.timing import Timing
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_job_dir
@@ -198,6 +198,25 @@ def range_backfill(spark: SparkSession, root: str, first: int | None = 2010,
     return reduce(DataFrame.unionByName, counts)
 
 
+def staging_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the eleven staged tables, typed, renamed and keyed, and describe their columns."""
+    out = new_job_dir(spark, "staging_build")
+    current = choose_pages(spark, read_table(spark, root, "feed_pages"), out)
+    staged, counts = {}, {}
+    for name, raw in Warehouse(current).raw_tables().items():
+        df = staging.stage_table(raw, name)
+        counts[name] = sinks.write_counted(df, f"{out}/{name}")
+        staged[name] = sinks.read_landed(spark, out, name, df.schema)
+    return staging.column_catalogue(staged, counts)
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of every extract run; pages that are not valid JSON are set aside."""
+    pages = read_table(spark, root, "feed_pages")
+    set_aside_invalid(pages, new_job_dir(spark, "landing_audit"))
+    return audit.landing_audit(pages)
+
+
 def season_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then refresh the latest season of each series in place."""
     pages = read_table(spark, root, "feed_pages")

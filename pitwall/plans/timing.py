@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import laps as lp
+from pitwall.operators import pace
 from pitwall.operators import season as se
 from pitwall.operators import telemetry as tl
 from pitwall.sources.tables import read_table
@@ -239,6 +240,16 @@ def stint_pace(spark, root):
     return lp.stint_pace(t.laps, t.quick)
 
 
+def race_lap_chart(spark, root):
+    t = _t(spark, root)
+    return lp.race_lap_chart(t.laps, t.sessions)
+
+
+def corrected_race_pace(spark, root):
+    t = _t(spark, root)
+    return pace.corrected_race_pace(t.quick, t.sessions)
+
+
 # ------------------------------------------------------- telemetry queries
 
 
@@ -287,3 +298,15 @@ def minisector_dominance(spark, root):
 def dominance_map(spark, root):
     t = _t(spark, root)
     return tl.dominance_map(t.fastest_distance, t.laps, t.fastest_drivers, t.dominance, t.sessions)
+
+
+def telemetry_comparison_grid(spark, root):
+    t = _t(spark, root)
+    return tl.telemetry_comparison_grid(t.fastest_distance, t.pairs)
+
+
+def driving_profile(spark, root):
+    """Use of the car over all representative laps; other laps are left out before slicing."""
+    t = _t(spark, root)
+    quick = t.laps.join(t.quick.filter("quick_for_driver").select(*lp.LAP_KEY), lp.LAP_KEY, "left_semi")
+    return tl.driving_profile(tl.lap_telemetry(quick, t.samples_raw))

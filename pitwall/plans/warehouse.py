@@ -11,8 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.operators import reporting, staging, star
+from pitwall.operators import audit, rating, reporting, staging, star
 from pitwall.session import new_job_dir
 from pitwall.sources import feed, flatten, sinks
 from pitwall.sources.tables import read_table
@@ -407,3 +408,23 @@ def circuit_race_counts(spark, root):
 
 def season_results_matrix(spark, root):
     return reporting.season_results_matrix(_wh(spark, root).fct_race_results, 24)
+
+
+def report_measures(spark, root):
+    wh = _wh(spark, root)
+    return reporting.report_measures(wh.enriched_results, wh.fct_qualifying, wh.fct_pit_stops,
+                                     wh.fct_driver_standings, wh.dim_race, wh.dim_season)
+
+
+def driver_network_rating(spark, root):
+    return rating.driver_network_rating(_wh(spark, root).fct_race_results)
+
+
+def standings_audit(spark, root):
+    """Driver and constructor standings against the race results they rest on."""
+    wh = _wh(spark, root)
+    drivers = audit.standings_audit(wh.fct_race_results, wh.fct_driver_standings, "driver_id")
+    teams = audit.standings_audit(wh.fct_race_results, wh.fct_constructor_standings, "constructor_id")
+    both = drivers.withColumn("kind", F.lit("driver")).unionByName(teams.withColumn("kind", F.lit("constructor")))
+    return both.select("kind", *drivers.columns[:3], "standings_points", "results_points", "points_gap",
+                       "standings_wins", "results_wins", "agrees")

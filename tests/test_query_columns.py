@@ -26,6 +26,7 @@ COLUMNS = {
     "corner_segments": ['session_id', 'corner_order', 'label', 'number', 'distance', 'seg_start', 'seg_end'],
     "corner_summary": ['session_id', 'comp_driver', 'kind', 'rank', 'label', 'time_lost_ms', 'net_ms'],
     "corner_time_loss": ['session_id', 'comp_driver', 'corner_order', 'label', 'time_lost_ms', 'cumulative_ms'],
+    "corrected_race_pace": ['session_id', 'driver', 'laps', 'pace_gap_s', 'fuel_s_per_lap', 'wear_s_per_lap'],
     "cumulative_points": ['series', 'year', 'round', 'driver', 'points', 'cumulative_points'],
     "degradation_curve": ['session_id', 'compound', 'point', 'tyre_life', 'predicted_s'],
     "delta_time": ['session_id', 'comp_driver', 'time_ms', 'distance', 'delta_ms'],
@@ -36,6 +37,8 @@ COLUMNS = {
     "dim_status": ['series', 'status_id', 'status_text', 'occurrence_count', 'status_group'],
     "dominance_map": ['session_id', 'time_ms', 'distance', 'winner', 'x_rot', 'y_rot', 'next_x', 'next_y'],
     "driver_career": ['series', 'driver_id', 'full_name', 'driver_code', 'nationality', 'first_season', 'last_season', 'seasons_contested', 'race_entries', 'championships', 'wins', 'podiums', 'poles', 'points_finishes', 'dnfs', 'career_points', 'win_rate', 'podium_rate'],
+    "driver_network_rating": ['series', 'driver_id', 'duels', 'duels_won', 'rating'],
+    "driving_profile": ['session_id', 'driver', 'laps', 'samples', 'top_speed', 'full_throttle_share', 'braking_share'],
     "enriched_results": ['series', 'season_year', 'round_number', 'driver_id', 'constructor_id', 'circuit_id', 'race_date', 'car_number', 'grid_position', 'finish_position', 'position_text', 'points', 'laps_completed', 'race_time_millis', 'fastest_lap_rank', 'fastest_lap_number', 'fastest_lap_time', 'status_text', 'position_order', 'is_classified_finish', 'is_win', 'is_podium', 'is_pole', 'is_points_scorer', 'is_dnf'],
     "era_leaderboard": ['series', 'era', 'driver_id', 'titles', 'wins', 'podiums', 'points'],
     "fastest_drivers": ['session_id', 'rank', 'driver', 'best_ms'],
@@ -56,6 +59,7 @@ COLUMNS = {
     "flatten_results": ['series', 'season', 'round', 'driver_id', 'constructor_id', 'car_number', 'grid', 'position', 'position_text', 'points', 'laps', 'status', 'time_millis', 'fastest_lap_rank', 'fastest_lap_number', 'fastest_lap_time'],
     "flatten_seasons": ['series', 'season', 'url'],
     "flatten_status": ['series', 'status_id', 'status', 'count'],
+    "landing_audit": ['series', 'collection', 'season', 'round', 'batch_id', 'landed_pages', 'broken_pages', 'copies', 'expected_items', 'landed_items', 'complete', 'is_current'],
     "lap_distance": ['session_id', 'driver', 'lap_number', 'time_ms', 'distance', 'speed', 'throttle', 'brake', 'gear', 'x', 'y'],
     "lap_telemetry": ['session_id', 'driver', 'lap_number', 'time_ms', 'speed', 'throttle', 'brake', 'gear', 'x', 'y'],
     "lap_time_evolution": ['session_id', 'driver', 'lap_number', 'lap_time_s'],
@@ -71,7 +75,9 @@ COLUMNS = {
     "quality_suite": ['rule_name', 'failures', 'status'],
     "quick_laps": ['session_id', 'driver', 'lap_number', 'lap_time_ms', 'quick_in_session', 'quick_for_driver'],
     "race_classification": ['session_id', 'rank', 'driver', 'full_name', 'team', 'position', 'grid_position', 'points', 'status'],
+    "race_lap_chart": ['session_id', 'driver', 'lap_number', 'lap_end_ms', 'running_position', 'gap_to_leader_ms', 'interval_ms'],
     "recent_champions": ['series', 'season_year', 'champion_driver', 'champion_constructor'],
+    "report_measures": ['series', 'dimension', 'value', 'race_entries', 'wins', 'podiums', 'poles', 'points', 'dnfs', 'win_rate', 'finish_rate', 'championships', 'avg_pit_stop_s', 'pole_time_s'],
     "result_measures": ['series', 'season_year', 'driver_id', 'race_entries', 'wins', 'podiums', 'poles', 'points', 'dnfs', 'win_rate', 'finish_rate'],
     "season_backfill": ['table_name', 'row_count'],
     "season_dataset_build": ['series', 'year', 'round', 'event_name', 'country', 'driver', 'full_name', 'team', 'grid', 'position', 'points', 'status'],
@@ -85,9 +91,12 @@ COLUMNS = {
     "select_seasons": ['series', 'season', 'round', 'driver_id', 'stop', 'lap', 'time_of_day', 'duration_s'],
     "session_pace": ['series', 'year', 'round', 'session_id', 'session_type', 'driver', 'laps', 'median_lap_s'],
     "stage_results": ['series', 'season_year', 'round_number', 'driver_id', 'constructor_id', 'car_number', 'grid_position', 'finish_position', 'position_text', 'points', 'laps_completed', 'status_text', 'race_time_millis', 'fastest_lap_rank', 'fastest_lap_number', 'fastest_lap_time'],
+    "staging_build": ['table_name', 'column_name', 'data_type', 'row_count', 'non_null', 'distinct_values'],
+    "standings_audit": ['kind', 'series', 'season_year', 'entity_id', 'standings_points', 'results_points', 'points_gap', 'standings_wins', 'results_wins', 'agrees'],
     "status_group_lookup": ['status', 'status_group'],
     "teammate_battles": ['series', 'year', 'team', 'driver1', 'driver2', 'race_d1', 'race_d2', 'quali_d1', 'quali_d2', 'points_d1', 'points_d2'],
     "telemetry_comparison": ['session_id', 'comp_driver', 'side', 'driver', 'lap_number', 'time_ms', 'distance', 'speed', 'throttle', 'brake', 'gear', 'lap_gap_ms'],
+    "telemetry_comparison_grid": ['session_id', 'comp_driver', 'distance', 'ref_driver', 'ref_time_ms', 'comp_time_ms', 'delta_ms', 'ref_speed', 'comp_speed', 'ref_throttle', 'comp_throttle', 'ref_brake', 'comp_brake', 'ref_gear', 'comp_gear'],
     "time_at_distance": ['session_id', 'driver', 'lap_number', 'distance', 'time_ms', 'speed'],
     "top_champions": ['series', 'rank', 'driver_id', 'full_name', 'championships', 'wins'],
     "top_constructors_by_wins": ['series', 'rank', 'constructor_id', 'constructor_name', 'wins', 'races_entered', 'championships'],

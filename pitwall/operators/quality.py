@@ -9,6 +9,7 @@ is one scan of each checked table, and their outputs are small.
 from __future__ import annotations
 
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,12 @@ RANGES = [
 ]
 
 
+class Tables(Protocol):
+    """Tables by name: a dict of them, or a warehouse that builds them when asked."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 def _key_text(cols: list[str]) -> F.Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
@@ -137,7 +144,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def unique_key_report(tables: dict[str, DataFrame]) -> DataFrame:
+def unique_key_report(tables: Tables) -> DataFrame:
     return _union([
         check_unique(tables[t], cols).select(
             F.lit(t).alias("table_name"), "series", _key_text(cols).alias("key_text"),
@@ -146,7 +153,7 @@ def unique_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
+def not_null_report(tables: Tables) -> DataFrame:
     """Null counts of the must-fill columns, one aggregate per table."""
     by_table: dict[str, list[str]] = {}
     for t, c in NOT_NULL:
@@ -161,7 +168,7 @@ def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).filter(F.col("null_rows") > 0)
 
 
-def relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
+def relationship_report(tables: Tables) -> DataFrame:
     frames = []
     for child, cols, label, parent, parent_cols, *source in RELATIONSHIPS:
         rows_from = tables[source[0] if source else child]
@@ -173,7 +180,7 @@ def relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def accepted_values_report(tables: dict[str, DataFrame]) -> DataFrame:
+def accepted_values_report(tables: Tables) -> DataFrame:
     return _union([
         check_accepted_values(tables[t], c, values)
         .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -182,7 +189,7 @@ def accepted_values_report(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def _range_failures(tables: dict[str, DataFrame]) -> DataFrame:
+def _range_failures(tables: Tables) -> DataFrame:
     """Failure counts of every range rule, zero included, one aggregate per table."""
     frames = []
     by_table: dict[str, list[tuple]] = {}
@@ -199,11 +206,11 @@ def _range_failures(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def range_report(tables: dict[str, DataFrame]) -> DataFrame:
+def range_report(tables: Tables) -> DataFrame:
     return _range_failures(tables).filter(F.col("failures") > 0)
 
 
-def quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
+def quality_suite(tables: Tables) -> DataFrame:
     """One line per rule: rule name, failure count and pass / warn / error.
 
     Only the pit-stop duration range is a warning; every other failing rule

@@ -110,7 +110,8 @@ def teammate_battles(season: DataFrame) -> DataFrame:
     team_key = [*SEASON, "team"]
     rows = season.filter(F.col("team").isNotNull() & F.col("driver").isNotNull())
     per_driver = rows.groupBy(*team_key, "driver").agg(
-        F.min_by(F.struct("round", "position"), "round").alias("_first"),
+        F.min_by(F.struct("round", "position"),
+                 F.struct(F.col("round"), F.col("position").isNull(), F.col("position"))).alias("_first"),
         _points().alias("_pts"))
     order = F.struct(F.col("_first.round"), F.col("_first.position").isNull(),
                      F.col("_first.position"), F.col("driver"))

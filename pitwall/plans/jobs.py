@@ -252,9 +252,9 @@ def season_dataset_build(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 
-def _checked(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every checked table, built on raw tables checkpointed once."""
-    return Warehouse.from_root(spark, root).checkpointed().checked_tables()
+def _checked(spark: SparkSession, root: str) -> Warehouse:
+    """The checked tables, each built when a check names it, from raw tables stored once."""
+    return Warehouse.from_root(spark, root, store=new_job_dir(spark, "checks"))
 
 
 def check_unique_keys(spark, root):

@@ -20,11 +20,19 @@ from pitwall.sources.tables import read_table
 
 
 class Warehouse:
-    """Raw tables, star schema and marts derived from landed pages."""
+    """Raw tables, star schema and marts derived from landed pages.
+
+    With ``store``, each raw table is written to that folder when something
+    first needs it. A plan with many branches, such as the data checks, then
+    reads stored columns instead of parsing the pages in every branch, and
+    collections that nothing asks for are never parsed.
+    """
 
     def __init__(self, pages: DataFrame, status_groups: DataFrame | None = None,
-                 first_season: int = 1950, last_season: int | None = 2026):
+                 first_season: int = 1950, last_season: int | None = 2026,
+                 store: str | None = None):
         self.pages = pages
+        self.store = store
         self.status_groups = status_groups
         self.first_season = first_season
         self.last_season = last_season
@@ -43,67 +51,67 @@ class Warehouse:
             wh.__dict__[f"raw_{name}"] = df
         return wh
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """Any table by name, built when asked for."""
+        return getattr(self, name)
+
     # ------------------------------------------------------------- raw tables
+    def _raw(self, name: str) -> DataFrame:
+        df = flatten.FLATTENERS[name](self.pages)
+        if self.store is None:
+            return df
+        sinks.write_counted(df, f"{self.store}/{name}")
+        return sinks.read_landed(df.sparkSession, self.store, name, df.schema)
+
     @cached_property
     def raw_seasons(self) -> DataFrame:
-        return flatten.flatten_seasons(self.pages)
+        return self._raw("seasons")
 
     @cached_property
     def raw_circuits(self) -> DataFrame:
-        return flatten.flatten_circuits(self.pages)
+        return self._raw("circuits")
 
     @cached_property
     def raw_drivers(self) -> DataFrame:
-        return flatten.flatten_drivers(self.pages)
+        return self._raw("drivers")
 
     @cached_property
     def raw_constructors(self) -> DataFrame:
-        return flatten.flatten_constructors(self.pages)
+        return self._raw("constructors")
 
     @cached_property
     def raw_status(self) -> DataFrame:
-        return flatten.flatten_status(self.pages)
+        return self._raw("status")
 
     @cached_property
     def raw_races(self) -> DataFrame:
-        return flatten.flatten_races(self.pages)
+        return self._raw("races")
 
     @cached_property
     def raw_results(self) -> DataFrame:
-        return flatten.flatten_results(self.pages)
+        return self._raw("results")
 
     @cached_property
     def raw_qualifying(self) -> DataFrame:
-        return flatten.flatten_qualifying(self.pages)
+        return self._raw("qualifying")
 
     @cached_property
     def raw_pit_stops(self) -> DataFrame:
-        return flatten.select_seasons(flatten.flatten_pit_stops(self.pages), self.raw_races,
+        return flatten.select_seasons(self._raw("pit_stops"), self.raw_races,
                                       self.first_season, self.last_season)
 
     @cached_property
     def raw_driver_standings(self) -> DataFrame:
-        return flatten.flatten_driver_standings(self.pages)
+        return self._raw("driver_standings")
 
     @cached_property
     def raw_constructor_standings(self) -> DataFrame:
-        return flatten.flatten_constructor_standings(self.pages)
+        return self._raw("constructor_standings")
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The eleven raw tables by name."""
         return {name: getattr(self, f"raw_{name}") for name in flatten.FLATTENERS}
 
-    def checkpointed(self) -> "Warehouse":
-        """The same warehouse over raw tables checkpointed to the shared folder.
-
-        Each collection's pages are parsed once, by the checkpoint job of its
-        raw table; everything built on top then reads the materialised raw
-        tables instead of re-parsing pages for every branch of a plan.
-        """
-        raw = {name: df.checkpoint(eager=True) for name, df in self.raw_tables().items()}
-        return Warehouse.from_raw(raw, self.status_groups, first_season=self.first_season,
-                                  last_season=self.last_season)
-
     # ---------------------------------------------------------------- staging
     @cached_property
     def staged_results(self) -> DataFrame:

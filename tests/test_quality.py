@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import quality
 from pitwall.plans.warehouse import Warehouse
+from tests.helpers import assert_same_rows
 
 
 def _tables(spark, root):
@@ -43,6 +44,15 @@ def test_planted_faults_are_found(spark, sf001):
     assert quality.check_one_champion(tables["fct_driver_standings"]).first().champions == 0
 
 
+def test_checks_store_only_the_raw_tables_they_need(spark, odd, tmp_path):
+    tables = Warehouse.from_root(spark, odd, store=str(tmp_path))
+    assert quality.accepted_values_report(tables).columns == ["table_name", "column_name", "value", "rows"]
+    assert {p.name for p in tmp_path.iterdir()} == {"seasons", "status"}
+    plain = Warehouse.from_root(spark, odd)
+    for name in ("dim_status", "dim_season", "fct_pit_stops"):
+        assert_same_rows(tables[name].collect(), plain[name].collect())
+
+
 def test_champion_with_fewer_points_is_reported(spark):
     rows = [("gp1", 2000, "a", 10.0, True), ("gp1", 2000, "b", 12.0, False),
             ("gp1", 2001, "c", None, True), ("gp1", 2001, "d", 5.0, False)]

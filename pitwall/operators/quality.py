@@ -236,8 +236,8 @@ def quality_suite(tables: Tables) -> DataFrame:
         rows_from = tables[source[0] if source else child]
         orphans = check_relationship(rows_from, cols, tables[parent], parent_cols)
         rows.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-                    .select(F.lit(f"check_relationships:{child}.{label}->{parent}")
-                            .alias("rule_name"), "failures", F.lit("error").alias("_severity")))
+                    .select(F.lit(f"check_relationships:{child}.{label}").alias("rule_name"),
+                            "failures", F.lit("error").alias("_severity")))
     for t, c, values in ACCEPTED_VALUES:
         rows.append(check_accepted_values(tables[t], c, values)
                     .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))

@@ -38,7 +38,7 @@ def test_planted_faults_are_found(spark, sf001):
     assert suite["check_unique_keys:dim_driver.driver_id"] == (1, "error")
     assert suite["check_ranges:dim_circuit.latitude"] == (1, "error")
     assert suite["check_accepted_values:dim_season.era"] == (1, "error")
-    assert suite["check_relationships:fct_pit_stops.driver_id->dim_driver"] == (1, "error")
+    assert suite["check_relationships:fct_pit_stops.driver_id"] == (1, "error")
     assert suite["check_one_champion"] == (1, "error")
     assert quality.relationship_report(tables).filter(F.col("key_text") == "nobody").count() == 1
     assert quality.check_one_champion(tables["fct_driver_standings"]).first().champions == 0

@@ -15,6 +15,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,12 @@ SENTENCE_CUT, INNER_CUT = 8, 40
 #: Where a sentence runs on, a cut is offered every so many tokens.
 INNER_STEP = 32
 END_OF_DOCUMENT = 1
-#: Words whose tokens a task remembers; memory is bounded by starting afresh beyond it.
-REMEMBERED = 1_500_000
-SLICE_BYTES = 8 << 20
+#: The stream's last sequences are at least this long, if the stream is.
+LEAST_REST = 256
+#: Memory for the tokens of words a task has met; beyond it, the task starts afresh.
+REMEMBERED_BYTES = 24 << 20
+#: Tokens that are searched for cuts at once.
+STRETCH = 1 << 18
 
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long")
@@ -52,47 +56,48 @@ class WordTokenizer:
         for piece, token in vocabulary.items():
             core = piece.removesuffix("</w>")
             self.stops[token] = bool(core) and not any(c.isalnum() for c in core) and any(c in ".!?" for c in core)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    def forget(self) -> None:
+        """Let go of all words: their hashes, in order, and where each one's ids lie."""
+        self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
-        for at in range(0, len(words), 256):
-            part = words[at:at + 256]
+    def _learn(self, words: Iterator[str], hashes: np.ndarray) -> None:
+        found, ends = [self.ids], [self.ends]
+        while part := list(islice(words, 256)):
             begins = np.cumsum([0] + [len(w) + 1 for w in part])
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(encoded.ids, np.int32)
             starts = np.array([s for s, _ in encoded.offsets], np.int64)
             count = np.bincount(np.searchsorted(begins, starts, side="right") - 1, minlength=len(part))
-            self.ids.append(ids)
-            self.ends.append(self.ends[-1][-1] + np.cumsum(count))
-        self.place.update(zip(hashes, range(len(self.place), len(self.place) + len(hashes)), strict=True))
+            found.append(np.array(encoded.ids, np.int32))
+            ends.append(ends[-1][-1] + np.cumsum(count))
+        self.ids, self.ends = np.concatenate(found), np.concatenate(ends)
+        at = np.searchsorted(self.known, hashes)
+        self.place = np.insert(self.place, at, len(self.known) + np.arange(len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end-of-document id, and where each text ends."""
         words = read_words(texts, apart=True)
         distinct, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(distinct) > REMEMBERED:
-            self._forget()
-        keys = distinct.tolist()
-        place = np.array([self.place.get(h, -1) for h in keys], np.int64)
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self.place) + np.arange(len(new))
-        data = words.data.tobytes()
-        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-        self._learn([data[a:b].decode() for a, b in spans], distinct[new].tolist())
-        self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
+        if sum(a.nbytes for a in (self.known, self.place, self.ids, self.ends)) > REMEMBERED_BYTES:
+            self.forget()
+        near = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[near] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+            self._learn((words.data[a:b].tobytes().decode() for a, b in spans), distinct[new])
+        place = self.place[np.searchsorted(self.known, distinct)].astype(np.int64)
         place = place[back]
-        begin = self.ends[0][place]
-        count = self.ends[0][place + 1] - begin
+        begin = self.ends[place]
+        count = self.ends[place + 1] - begin
 
         # Each text's words are followed by one more entry: the end of the document.
         at = words.first[1:]
         count = np.insert(count, at, 1)
-        begin = np.insert(begin, at, len(self.ids[0]))
-        source = np.append(self.ids[0], np.int32(END_OF_DOCUMENT))
+        begin = np.insert(begin, at, len(self.ids))
+        source = np.append(self.ids, np.int32(END_OF_DOCUMENT))
         ends = np.cumsum(count)
         ids = source[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count - begin, count)]
         return ids, ends[at + np.arange(len(at))]
@@ -153,21 +158,35 @@ class _Packer:
         self.ids, self.ends, self.totals = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.docs: list = []
 
-    def add(self, docs: list, ids: np.ndarray, ends: np.ndarray) -> dict[str, list]:
+    def add(self, docs: list, ids: np.ndarray, ends: np.ndarray) -> Iterator[dict[str, list]]:
+        """Cut what can be cut; the last two sequences or so are kept back, for the end of the stream."""
         self.ends = np.concatenate([self.ends, ends + len(self.ids)])
         self.totals = np.concatenate([self.totals, np.diff(ends, prepend=0)])
         self.ids = np.concatenate([self.ids, ids])
         self.docs += docs
-        if len(self.ids) <= self.length:
-            return self._take([])
-        return self._take(choose_cuts(*_possible_cuts(self.ids, self.ends, self.stops), self.length))
+        searched = 0
+        while searched < len(self.ids):
+            searched = min(len(self.ids), STRETCH)
+            places = _possible_cuts(self.ids[:searched], self.ends[self.ends <= searched], self.stops)
+            cuts = choose_cuts(*places, self.length)[:-1]
+            if cuts:
+                searched -= cuts[-1]
+                yield self._take(cuts)
 
     def finish(self) -> dict[str, list]:
-        """Cut the rest, splitting off powers of two (which need no padding) while that pays."""
+        """Cut the rest with little padding.
+
+        One sequence is cut short by less than ``LEAST_REST`` tokens, so that
+        the others are powers of two from there on, which need no padding.
+        Only a stream shorter than a sequence has smaller ones.
+        """
         cuts, left = [], len(self.ids)
         while left:
-            power = 1 << (left.bit_length() - 1)
-            now = left if left <= self.length and self.length - left <= INNER_CUT else min(power, self.length)
+            short = (self.length - left) % LEAST_REST
+            if left > self.length or left == self.length - short:
+                now = self.length - short
+            else:
+                now = 1 << (left.bit_length() - 1)
             cuts.append((cuts[-1] if cuts else 0) + now)
             left -= now
         return self._take(cuts)
@@ -204,7 +223,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, id_c
     ``ids_crc32`` (of its ids as little-endian 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (place in the sequence).
     Sequences shorter than ``length`` are to be padded to it, except those as
-    long as a power of two: a partition's last tokens are cut that way.
+    long as a power of two: some of a partition's last ones are cut that way.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -218,13 +237,16 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, id_c
             return pa.RecordBatch.from_arrays([ids, *(pa.array(v, pa.int64()) for v in found.values())],
                                               names=[id_col, *found])
 
-        for batch in batches:
-            kind = batch.column(0).type
-            for low, high in text_slices(batch.column(1), SLICE_BYTES):
-                part = batch.slice(low, high - low)
-                yield out(packer.add(part.column(0).to_pylist(), *words.encode(part.column(1))))
-        if packer.docs:
-            yield out(packer.finish())
+        try:
+            for batch in batches:
+                kind = batch.column(0).type
+                for low, high in text_slices(batch.column(1)):
+                    part = batch.slice(low, high - low)
+                    yield from map(out, packer.add(part.column(0).to_pylist(), *words.encode(part.column(1))))
+            if packer.docs:
+                yield out(packer.finish())
+        finally:
+            words.forget()
 
     texts = docs.select(id_col, text_col)
     return texts.mapInArrow(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, {_PIECES}")

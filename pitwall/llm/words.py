@@ -86,11 +86,21 @@ def read_words(texts: pa.Array, member: np.ndarray = SPACED, fold: bool = False,
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.empty(0, np.uint64), starts, ends, first, data)
+    letters = _FOLDED if fold else _EXACT
+    blocks = np.searchsorted(ends, np.arange(SLICE_BYTES, ends[-1] + SLICE_BYTES, SLICE_BYTES), side="right")
+    hashes = [_hashes(data, inside, starts[a:b], ends[a:b], letters)
+              for a, b in zip([0, *blocks[:-1]], [*blocks[:-1], len(ends)], strict=True) if a < b]
+    return Words(np.concatenate(hashes), starts, ends, first, data)
+
+
+def _hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Hashes of consecutive words; needs some 30 bytes of memory a byte, so long texts come in blocks of words."""
     lengths = ends - starts
     heads = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(heads, lengths)
-    values = (_FOLDED if fold else _EXACT)[data[inside]] * _powers(int(lengths.max()))[place]
-    return Words(mix(np.add.reduceat(values, heads)), starts, ends, first, data)
+    span = slice(starts[0], ends[-1])
+    values = letters[data[span][inside[span]]] * _powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(values, heads))
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:

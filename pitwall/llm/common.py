@@ -51,6 +51,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, which are counted; else as it is."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, limit: int,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text, label)`` of at most ``limit`` labelled documents outside the held-out fifth.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import chat, exact_dedup, langid, licenses, mixing, near_dedup, packing, quality, toxicity
+from pitwall.llm import chat, exact_dedup, fingerprints, langid, licenses, mixing, near_dedup, packing, quality, toxicity
 from pitwall.llm.common import held_out
 from pitwall.sources.tables import table_path
 
@@ -31,6 +31,11 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, root))
 
 
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its fingerprint and the component of near fingerprints that it belongs to."""
+    return fingerprints.fingerprint_duplicates(_documents(spark, root))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents in training sequences of at most 2048 tokens."""
     return packing.pack(_documents(spark, root))

@@ -142,11 +142,15 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
             here = requests.where(F.length("address") == depth).withColumn("at", F.substring("address", 1, depth - 1))
             done.append(here.join(opened, "at").withColumn("path", F.concat("path", F.array(_passing(digit))))
                         .select(*requests.columns, "path"))
-        wanted = requests.where(F.length("address") > depth).select(F.substring("address", 1, depth).alias("at"))
-        at = cut_lineage(opened.select("at", "path", "children", F.posexplode("children").alias("digit", "digest"))
-                         .select("digest", F.concat("at", F.col("digit").cast("string")).alias("at"),
-                                 F.concat("path", F.array(_passing(F.col("digit")))).alias("path"))
-                         .join(wanted.distinct(), "at", "left_semi"))
+        if depth == max(depths):
+            break
+        # One row for each opened node, with the digits wanted there, so that paths are shuffled before they branch.
+        wanted = (requests.where(F.length("address") > depth).groupBy(F.substring("address", 1, depth - 1).alias("at"))
+                  .agg(F.collect_set(F.substring("address", depth, 1)).alias("digits")))
+        digit = F.col("digit").cast("int")
+        at = cut_lineage(opened.join(wanted, "at").withColumn("digit", F.explode("digits"))
+                         .select(F.element_at("children", digit + 1).alias("digest"), F.concat("at", "digit").alias("at"),
+                                 F.concat("path", F.array(_passing(digit))).alias("path")))
     return reduce(DataFrame.union, done).withColumn("path", F.reverse("path"))
 
 

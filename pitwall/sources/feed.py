@@ -67,6 +67,38 @@ def current_pages(pages: DataFrame) -> DataFrame:
     return valid.join(latest, reduce(lambda a, b: a & b, on), "left_semi")
 
 
+def season_filter(keys) -> F.Column:
+    """A filter on the partition columns matching exactly the given seasons.
+
+    Written as literals, so the read of the page store lists and opens only
+    those seasons' partition folders.
+    """
+    def one(key) -> F.Column:
+        series = F.col("series") == F.lit(key["series"])
+        season = (F.col("season").isNull() if key["season"] is None
+                  else F.col("season") == F.lit(key["season"]))
+        return series & season
+    return reduce(lambda a, b: a | b, [one(k) for k in keys])
+
+
+def without_newest_run(pages: DataFrame) -> DataFrame:
+    """Pages of every series but for those of its newest extract run (greatest ``batch_id``)."""
+    newest = pages.groupBy("series").agg(F.max("batch_id").alias("_newest"))
+    return pages.join(newest, "series").where("batch_id < _newest").select(*pages.columns)
+
+
+def newest_run(pages: DataFrame) -> DataFrame:
+    """Pages of the newest extract run of every series."""
+    newest = pages.groupBy("series").agg(F.max("batch_id").alias("batch_id"))
+    return pages.join(newest, ["series", "batch_id"], "left_semi").select(*pages.columns)
+
+
+def pages_of_every_run(pages: DataFrame) -> DataFrame:
+    """Valid pages of all extract runs, each once, marked to pass :func:`current_pages` as they are."""
+    return (pages.filter(is_valid_json(F.col("body"))).dropDuplicates(PAGE_IDENTITY)
+            .withColumn("is_current", F.lit(True)))
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of each current page's list, as JSON text.
 

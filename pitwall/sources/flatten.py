@@ -10,7 +10,7 @@ the choice of current pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import lenient_double, lenient_long
@@ -41,10 +41,10 @@ def flatten_circuits(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_drivers(pages: DataFrame) -> DataFrame:
+def driver_columns() -> list[Column]:
+    """A driver's id and attributes, read from a page's ``item``."""
     _i = F.col("item")
-    return collection_items(pages, "drivers").select(
-        "series",
+    return [
         _i.driverId.alias("driver_id"),
         lenient_long(_i.permanentNumber).alias("permanent_number"),
         _i.code.alias("code"),
@@ -53,18 +53,26 @@ def flatten_drivers(pages: DataFrame) -> DataFrame:
         _i.dateOfBirth.alias("date_of_birth"),
         _i.nationality.alias("nationality"),
         _i.url.alias("url"),
-    )
+    ]
 
 
-def flatten_constructors(pages: DataFrame) -> DataFrame:
+def flatten_drivers(pages: DataFrame) -> DataFrame:
+    return collection_items(pages, "drivers").select("series", *driver_columns())
+
+
+def constructor_columns() -> list[Column]:
+    """A constructor's id and attributes, read from a page's ``item``."""
     _i = F.col("item")
-    return collection_items(pages, "constructors").select(
-        "series",
+    return [
         _i.constructorId.alias("constructor_id"),
         _i["name"].alias("name"),
         _i.nationality.alias("nationality"),
         _i.url.alias("url"),
-    )
+    ]
+
+
+def flatten_constructors(pages: DataFrame) -> DataFrame:
+    return collection_items(pages, "constructors").select("series", *constructor_columns())
 
 
 def flatten_status(pages: DataFrame) -> DataFrame:
@@ -95,21 +103,22 @@ def flatten_races(pages: DataFrame) -> DataFrame:
 def _race_rows(pages: DataFrame, collection: str, list_name: str) -> DataFrame:
     """Race objects of a per-race collection with their inner list exploded."""
     return (collection_items(pages, collection)
-            .select("series", "season", "round", F.col("item").alias("race"))
+            .select("series", "season", "round", "batch_id", F.col("item").alias("race"))
             .select("series", F.col("season").alias("page_season"),
-                    F.col("round").alias("page_round"), "race",
+                    F.col("round").alias("page_round"), "batch_id", "race",
                     F.explode(F.col("race").getField(list_name)).alias("row")))
 
 
-def flatten_results(pages: DataFrame, with_page_season: bool = False) -> DataFrame:
+def flatten_results(pages: DataFrame, with_page_season: bool = False, with_run: bool = False) -> DataFrame:
     """One row per car in a race result; a driver may hold two cars.
 
     ``with_page_season`` adds the season the page was requested for, the unit
-    that a later extract run replaces.
+    that a later extract run replaces; ``with_run`` adds the page's run.
     """
     r, x = F.col("race"), F.col("row")
     return _race_rows(pages, "results", "Results").select(
         *(["page_season"] if with_page_season else []),
+        *(["batch_id"] if with_run else []),
         "series",
         lenient_long(r.season).alias("season"),
         lenient_long(r["round"]).alias("round"),
@@ -200,6 +209,21 @@ def flatten_constructor_standings(pages: DataFrame) -> DataFrame:
     )
 
 
+# What identifies a row of each raw table within its series.
+RAW_KEYS = {
+    "seasons": ["season"],
+    "circuits": ["circuit_id"],
+    "drivers": ["driver_id"],
+    "constructors": ["constructor_id"],
+    "status": ["status"],
+    "races": ["season", "round"],
+    "results": ["season", "round", "driver_id", "car_number"],
+    "qualifying": ["season", "round", "driver_id"],
+    "pit_stops": ["season", "round", "driver_id", "stop"],
+    "driver_standings": ["season", "driver_id"],
+    "constructor_standings": ["season", "constructor_id"],
+}
+
 FLATTENERS = {
     "seasons": flatten_seasons,
     "circuits": flatten_circuits,

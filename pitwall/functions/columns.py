@@ -6,7 +6,9 @@ whole-stage code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -98,3 +100,10 @@ def format_lap_time(ms: ColumnOrName) -> Column:
     minutes = F.floor(ms / 60000)
     seconds = (ms - minutes * 60000) / 1000.0
     return F.format_string("%d:%06.3f", minutes, seconds)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null as a value; the result has the left side's keys once."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(right, on, how).drop(*[f"_right_{k}" for k in keys])

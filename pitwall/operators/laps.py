@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import clean_double, format_gap_seconds, format_lap_time, whole_number
 from pitwall.operators.reporting import ranked
 
-QUICK_LAP_THRESHOLD = 1.07  # a representative lap is faster than 107% of the best
+QUICK_LAP_PERCENT = 107  # a representative lap is faster than this share of the best
 RACE_TYPES = ("R", "S")  # race and sprint
 QUALIFYING_TYPES = ("Q", "SQ")  # qualifying and sprint qualifying
 # Tyre compounds shown as themselves; any other text is shown as UNKNOWN.
@@ -66,7 +66,7 @@ def _with_best(laps: DataFrame, keys: list[str], name: str) -> DataFrame:
     return laps.join(best, keys, "inner")
 
 
-def quick_laps(laps: DataFrame, threshold: float = QUICK_LAP_THRESHOLD) -> DataFrame:
+def quick_laps(laps: DataFrame, percent: int = QUICK_LAP_PERCENT) -> DataFrame:
     """Timed laps flagged quick within their session and within their driver's laps."""
     timed = timed_laps(laps)
     flagged = _with_best(_with_best(timed, ["session_id"], "_session_best"),
@@ -74,8 +74,8 @@ def quick_laps(laps: DataFrame, threshold: float = QUICK_LAP_THRESHOLD) -> DataF
     t = F.col("lap_time_ms")
     return flagged.select(
         "session_id", "driver", "lap_number", "lap_time_ms",
-        (t < F.lit(threshold) * F.col("_session_best")).alias("quick_in_session"),
-        (t < F.lit(threshold) * F.col("_driver_best")).alias("quick_for_driver"),
+        (t * 100 < F.col("_session_best") * percent).alias("quick_in_session"),
+        (t * 100 < F.col("_driver_best") * percent).alias("quick_for_driver"),
         "sector1_ms", "sector2_ms", "sector3_ms", "compound", "stint", "tyre_life",
     )
 
@@ -236,6 +236,12 @@ def pace_distribution(quick: DataFrame, classification: DataFrame, sessions: Dat
                       "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+def fitted_laps(quick: DataFrame) -> DataFrame:
+    """Laps that tyre wear is fitted from: representative ones on a known compound of known age."""
+    return quick.filter(F.col("quick_in_session") & F.col("tyre_life").isNotNull() &
+                        F.col("compound").isin(*FITTED_COMPOUNDS))
+
+
 def _degradation_fit(quick: DataFrame, min_laps: int) -> DataFrame:
     """Least-squares line of lap seconds on tyre age per session and compound.
 
@@ -244,8 +250,7 @@ def _degradation_fit(quick: DataFrame, min_laps: int) -> DataFrame:
     once at the end; a streaming covariance would drift in the last digit
     and could flip a rounding at the half.
     """
-    laps = quick.filter(F.col("quick_in_session") & F.col("tyre_life").isNotNull() &
-                        F.col("compound").isin(*FITTED_COMPOUNDS))
+    laps = fitted_laps(quick)
     x, y = F.col("tyre_life"), F.col("lap_time_ms").cast("double")
     sums = (laps.groupBy("session_id", "compound")
             .agg(F.count(F.lit(1)).alias("laps"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),

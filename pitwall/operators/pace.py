@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.laps import FITTED_COMPOUNDS, RACE_TYPES, SESSION_DRIVER, sessions_of_type
+from pitwall.operators.laps import (FITTED_COMPOUNDS, LAP_KEY, RACE_TYPES, SESSION_DRIVER, fitted_laps,
+                                    sessions_of_type, tyre_degradation)
 
 _PACE = ("session_id long, driver string, laps long, pace_gap_s double, fuel_s_per_lap double, "
          "wear_s_per_lap double")
@@ -55,3 +56,53 @@ def corrected_race_pace(quick: DataFrame, sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("laps"), F.array(*[F.avg(a) for a in terms]).alias("means"),
                  F.array(*[F.sum(a * b) for a in terms for b in terms]).alias("products")))
     return sums.groupBy("session_id").applyInPandas(_fit_session, _PACE)
+
+
+RESAMPLES, AT_ONCE = 4000, 500
+BOUNDS = (2.5, 97.5)  # percentiles of the resampled slopes
+#: Chances that a Poisson number of mean 1 is at most 0, 1, 2, ...
+_POISSON = np.exp(-1) * np.cumsum(1 / np.cumprod([1.0, *range(1, 18)]))
+
+
+def hashed_weights(keys: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Poisson weights of mean 1 for each key in resamples ``first`` to ``first + count``, the same on every run."""
+    x = keys.astype(np.uint64)[:, None] + np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return np.searchsorted(_POISSON, (x >> np.uint64(11)) * 2.0 ** -53, side="right").astype(float)
+
+
+def resampled_slopes(keys: np.ndarray, age: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Slope of the weighted line of ``seconds`` over ``age`` in every resample that has one."""
+    out = []
+    x, y = age - age.mean(), seconds - seconds.mean()
+    for first in range(0, RESAMPLES, AT_ONCE):
+        w = hashed_weights(keys, first, AT_ONCE)
+        varied = np.where(w > 0, x[:, None], -np.inf).max(axis=0) > np.where(w > 0, x[:, None], np.inf).min(axis=0)
+        w = w[:, varied]
+        n, sx, sy = w.sum(axis=0), x @ w, y @ w
+        out.append((n * ((x * y) @ w) - sx * sy) / (n * ((x * x) @ w) - sx * sx))
+    return np.concatenate(out)
+
+
+def _interval(laps: pd.DataFrame) -> pd.DataFrame:
+    laps = laps.sort_values("key", ignore_index=True)
+    slopes = resampled_slopes(laps["key"].to_numpy(), laps["tyre_life"].to_numpy(), laps["lap_time_ms"].to_numpy() / 1000)
+    low, high = np.percentile(slopes, BOUNDS) if len(slopes) else (None, None)
+    return pd.DataFrame({"session_id": laps["session_id"].iloc[:1], "compound": laps["compound"].iloc[:1],
+                         "lower_s_per_lap": low, "upper_s_per_lap": high})
+
+
+def tyre_wear_interval(quick: DataFrame) -> DataFrame:
+    """95% interval around every fitted tyre degradation rate, by resampling the laps behind it.
+
+    Each lap's weights come from a hash of its key, so they depend neither on
+    the order of rows nor on the run. A group is the laps on one compound in one session.
+    """
+    fits = tyre_degradation(quick).where("slope_s_per_lap is not null").drop("base_lap_s")
+    group = ["session_id", "compound"]
+    intervals = (fitted_laps(quick).join(fits.select(*group), group, "left_semi")
+                 .select(*group, F.xxhash64(*LAP_KEY).alias("key"), "tyre_life", "lap_time_ms").groupBy(*group)
+                 .applyInPandas(_interval, "session_id long, compound string, lower_s_per_lap double, upper_s_per_lap double"))
+    return fits.join(intervals, group).select(*group, "laps", "slope_s_per_lap", "lower_s_per_lap", "upper_s_per_lap")

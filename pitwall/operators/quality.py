@@ -14,6 +14,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import join_null_safe
+
 from pitwall.operators.star import ERAS, STATUS_GROUPS
 
 # Natural keys per table, always within a series.
@@ -134,8 +136,8 @@ def check_one_champion(standings: DataFrame) -> DataFrame:
 def check_champion_has_max_points(standings: DataFrame) -> DataFrame:
     """Champions with fewer points than the season's greatest total."""
     best = standings.groupBy("series", "season_year").agg(F.max("points").alias("max_points"))
-    return (standings.filter(F.col("is_champion") & F.col("points").isNotNull())
-            .join(best, ["series", "season_year"], "inner")
+    champions = standings.filter(F.col("is_champion") & F.col("points").isNotNull())
+    return (join_null_safe(champions, best, ["series", "season_year"])
             .filter(F.col("points") < F.col("max_points"))
             .select("series", "season_year", "driver_id", "points", "max_points"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import join_null_safe
 from pitwall.operators.star import era_of
 
 
@@ -103,7 +104,7 @@ def season_summary(results: DataFrame, driver_standings: DataFrame,
                   .join(constructors.select("series", "constructor_id", "constructor_name"),
                         ["series", "constructor_id"], "inner")
                   .select(*keys, F.col("constructor_name").alias("champion_constructor")))
-    return (counts.join(champ_driver, keys, "left").join(champ_team, keys, "left")
+    return (join_null_safe(join_null_safe(counts, champ_driver, keys, "left"), champ_team, keys, "left")
             .select(*keys, F.col("races").cast("bigint").alias("races"),
                     F.col("drivers").cast("bigint").alias("drivers"),
                     F.col("constructors").cast("bigint").alias("constructors"),
@@ -236,7 +237,7 @@ def constructor_dominance(results: DataFrame) -> DataFrame:
     per_team = results.groupBy(*season, "constructor_id").agg(
         _count_true("is_win").alias("wins"),
         F.count(F.lit(1)).alias("race_entries"))
-    return (per_team.join(won, season, "left")
+    return (join_null_safe(per_team, won, season, "left")
             .select(*season, "constructor_id", "wins", "race_entries",
                     F.try_divide(F.col("wins"), F.nullif(F.col("_won_races"), F.lit(0)))
                     .alias("share")))

@@ -13,7 +13,8 @@ shuffled as few times as the semantics allow:
 3. distance along a lap is a running sum in a window per lap, which reuses
    that partitioning (session and driver are a prefix of the lap key);
 4. comparisons work per pair of laps: a compare lap and its session's
-   reference lap, identified by ``(session_id, comp_driver)``.
+   reference lap, identified by ``(session_id, comp_driver)``, or any two
+   chosen laps, identified by ``(session_id, pair_id)``.
 
 Values at a distance come from :func:`pitwall.operators.interpolate.interpolate`,
 an as-of lookup that sorts knots and probes together instead of pairing them.
@@ -21,7 +22,9 @@ an as-of lookup that sorts knots and probes together instead of pairing them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.interpolate import interpolate, interpolate_merged, resample_channels
@@ -30,6 +33,7 @@ from pitwall.operators.laps import LAP_KEY, SESSION_DRIVER, fastest_lap_per_driv
 SAMPLE_KEY = ["session_id", "driver", "session_time_ms"]
 CHANNELS = ["speed", "throttle", "brake", "gear", "x", "y"]
 PAIR = ["session_id", "comp_driver"]
+CHOSEN_PAIR = ["session_id", "pair_id"]  # pairs of any two laps
 TIME_BUCKET_MS = 60_000  # bucket width of the self-join that finds overlapping laps
 GRID_STEP_M = 10.0  # distance grid for resampling laps
 MINISECTORS = 25
@@ -170,24 +174,51 @@ def lap_pairs(laps: DataFrame) -> DataFrame:
                     "ref_driver", "ref_lap", "ref_time_ms"))
 
 
-def _pair_sides(pairs: DataFrame) -> DataFrame:
+def choose_pairs(laps: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Any two laps of a session as a pair, keyed by ``CHOSEN_PAIR``.
+
+    ``wanted`` has ``session_id``, ``pair_id``, ``ref_driver``, ``ref_choice``,
+    ``comp_driver`` and ``comp_choice``. A choice is a lap number, or null for
+    the driver's fastest lap. Both may be laps of one driver; a lap may be in
+    many pairs. A pair whose lap is missing or untimed is left out.
+    """
+    timed = laps.filter("lap_time_ms is not null").select(*LAP_KEY, "lap_time_ms")
+    fastest = fastest_lap_per_driver(laps).select(*LAP_KEY, "lap_time_ms")
+    choices = (timed.withColumn("_choice", F.col("lap_number"))
+               .unionByName(fastest.withColumn("_choice", F.lit(None).cast("bigint"))))
+    for side in ("ref", "comp"):
+        chosen = choices.select("session_id", F.col("driver").alias(f"{side}_driver"), F.col("_choice").alias("_c"),
+                                F.col("lap_number").alias(f"{side}_lap"), F.col("lap_time_ms").alias(f"{side}_time_ms"))
+        wanted = (wanted.alias("w").join(chosen.alias("c"), (F.col("w.session_id") == F.col("c.session_id"))
+                                         & (F.col(f"w.{side}_driver") == F.col(f"c.{side}_driver"))
+                                         & F.col(f"w.{side}_choice").cast("bigint").eqNullSafe(F.col("c._c")))
+                  .select("w.*", f"{side}_lap", f"{side}_time_ms"))
+    return wanted.drop("ref_choice", "comp_choice")
+
+
+def paired_laps(laps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Lap rows that occur in ``pairs``, each once."""
+    return laps.join(_pair_sides(pairs, ["session_id"]).select(*LAP_KEY).distinct(), LAP_KEY, "left_semi")
+
+
+def _pair_sides(pairs: DataFrame, pair: list[str]) -> DataFrame:
     """The two laps of every pair as rows (pair, driver, lap, side, lap gap)."""
     gap = (F.col("ref_time_ms") - F.col("comp_time_ms")).alias("lap_gap_ms")
-    return pairs.select(*PAIR, gap, F.explode(F.array(
+    return pairs.select(*pair, gap, F.explode(F.array(
         F.struct(F.col("ref_driver").alias("driver"), F.col("ref_lap").alias("lap_number"),
                  F.lit("ref").alias("side")),
         F.struct(F.col("comp_driver").alias("driver"), F.col("comp_lap").alias("lap_number"),
-                 F.lit("comp").alias("side")))).alias("s")).select(*PAIR, "lap_gap_ms", "s.*")
+                 F.lit("comp").alias("side")))).alias("s")).select(*pair, "lap_gap_ms", "s.*")
 
 
-def telemetry_comparison(distance: DataFrame, pairs: DataFrame) -> DataFrame:
+def telemetry_comparison(distance: DataFrame, pairs: DataFrame, pair: list[str] = PAIR) -> DataFrame:
     """Speed, throttle, brake and gear by distance for both laps of every pair."""
-    return (distance.join(_pair_sides(pairs), LAP_KEY, "inner")
-            .select(*PAIR, "side", "driver", "lap_number", "time_ms", "distance", "speed",
+    return (distance.join(_pair_sides(pairs, pair), LAP_KEY, "inner")
+            .select(*pair, "side", "driver", "lap_number", "time_ms", "distance", "speed",
                     "throttle", "brake", "gear", "lap_gap_ms"))
 
 
-def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
+def delta_time(distance: DataFrame, pairs: DataFrame, pair: list[str] = PAIR) -> DataFrame:
     """Time gap of each compare lap to the reference along the reference's distance.
 
     At every reference sample, the compare lap's time at the same distance
@@ -196,13 +227,13 @@ def delta_time(distance: DataFrame, pairs: DataFrame) -> DataFrame:
     compare lap's samples are the knots, the reference lap's the probes.
     """
     both = (distance.select(*LAP_KEY, "time_ms", "distance")
-            .join(_pair_sides(pairs), LAP_KEY, "inner")
+            .join(_pair_sides(pairs, pair), LAP_KEY, "inner")
             .withColumn("_t", F.col("time_ms")))
-    found = interpolate_merged(both, PAIR, "distance", ["_t"], F.col("side") == "comp",
+    found = interpolate_merged(both, pair, "distance", ["_t"], F.col("side") == "comp",
                                order="time_ms", suffix="_comp")
     # A compare lap without telemetry has no trace to compare: no rows.
     return (found.filter(F.col("_t_comp").isNotNull())
-            .select(*PAIR, "time_ms", "distance",
+            .select(*pair, "time_ms", "distance",
                     (F.col("_t_comp") - F.col("time_ms")).alias("delta_ms")))
 
 
@@ -228,27 +259,29 @@ def corner_segments(sessions: DataFrame, distance: DataFrame, reference: DataFra
                     F.coalesce(mid_next, F.col("_hi")).alias("seg_end")))
 
 
-def corner_time_loss(delta: DataFrame, segments: DataFrame, pairs: DataFrame) -> DataFrame:
+def corner_time_loss(delta: DataFrame, segments: DataFrame, pairs: DataFrame,
+                     pair: list[str] = PAIR) -> DataFrame:
     """Time each compare lap loses (positive) or gains in every corner segment.
 
     The delta at each segment bound is interpolated in distance over the
     pair's delta trace, clamped at its ends; the running total by corner
     equals the delta at the last bound minus the delta at the first.
     """
-    bounds = (segments.join(pairs.select(*PAIR), "session_id")
-              .select(*PAIR, "corner_order", "label", F.explode(F.array(
+    # Segments belong to a session, or to one pair of it.
+    bounds = (segments.join(pairs.select(*pair), [c for c in pair if c in segments.columns])
+              .select(*pair, "corner_order", "label", F.explode(F.array(
                   F.struct(F.lit(0).alias("edge"), F.col("seg_start").alias("at")),
                   F.struct(F.lit(1).alias("edge"), F.col("seg_end").alias("at")))).alias("b"))
-              .select(*PAIR, "corner_order", "label", "b.edge", "b.at"))
-    found = interpolate(delta, bounds, PAIR, "distance", ["delta_ms"], order="time_ms",
+              .select(*pair, "corner_order", "label", "b.edge", "b.at"))
+    found = interpolate(delta, bounds, pair, "distance", ["delta_ms"], order="time_ms",
                         probe_x="at")
     # Pairs without a delta trace get no knots, hence null losses, and drop out.
     per_corner = (found.filter(F.col("delta_ms").isNotNull())
-                  .groupBy(*PAIR, "corner_order", "label")
+                  .groupBy(*pair, "corner_order", "label")
                   .agg((F.max(F.when(F.col("edge") == 1, F.col("delta_ms")))
                         - F.max(F.when(F.col("edge") == 0, F.col("delta_ms"))))
                        .alias("time_lost_ms")))
-    running = (Window.partitionBy(*PAIR).orderBy("corner_order")
+    running = (Window.partitionBy(*pair).orderBy("corner_order")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_corner.withColumn("cumulative_ms", F.sum("time_lost_ms").over(running))
 
@@ -295,14 +328,50 @@ def corner_analysis(pairs: DataFrame, losses: DataFrame) -> DataFrame:
                     "worst_corner", "best_corner"))
 
 
+def _resampled(distance: DataFrame, position: Callable[[Column, Column], Column], last: Column, step: Column) -> DataFrame:
+    """Time and speed of every lap at positions 0 to ``last``, each read between two neighbouring samples.
+
+    ``position`` gives the distance of a position, from its number and the lap's
+    ``_extent``; ``step`` is their spacing. Every sample gives the positions
+    between itself and the next one, in the order that ``lap_distance`` has
+    already sorted the samples in.
+    """
+    lap = Window.partitionBy(*LAP_KEY)
+    by_time = lap.orderBy("time_ms")
+    samples = distance.select(*LAP_KEY, "time_ms", "distance", "speed").withColumns({
+        "_extent": F.max("distance").over(lap), "_first": F.lag("time_ms").over(by_time).isNull(),
+        "_next": F.lead(F.struct("distance", "time_ms", "speed")).over(by_time)})
+    here, ahead = F.col("distance"), F.col("_next.distance")
+    low = F.when(F.col("_first"), 0).otherwise(F.coalesce(F.floor(F.try_divide(here, step)) - 1, F.lit(0)))
+    high = F.when(F.col("_next").isNull(), last).otherwise(
+        F.least(last, F.coalesce(F.ceil(F.try_divide(ahead, step)) + 1, last)))
+    low = F.greatest(low, F.lit(0)).cast("bigint")
+
+    def between(k: Column) -> Column:
+        at = position(k, F.col("_extent"))
+        return (F.col("_first") | (at >= here)) & (F.col("_next").isNull() | (at < ahead))
+
+    places = F.filter(F.sequence(low, F.greatest(low, high.cast("bigint"))), lambda k: (k <= last) & between(k))
+    at = position(F.col("_k"), F.col("_extent"))
+    share = F.when(F.col("_next").isNull() | (at < here), 0.0).otherwise((at - here) / (ahead - here))
+
+    def value(c: str) -> Column:
+        return F.when(share == 0, F.col(c).cast("double")).otherwise(F.col(c) + share * (F.col(f"_next.{c}") - F.col(c)))
+
+    return (samples.withColumn("_k", F.explode(places))
+            .select(*LAP_KEY, "_k", at.alias("distance"), value("time_ms").alias("time_ms"), value("speed").alias("speed")))
+
+
 def time_at_distance(distance: DataFrame, step: float = GRID_STEP_M) -> DataFrame:
     """Every lap's time and speed resampled onto a fixed distance grid from 0."""
-    extent = distance.groupBy(*LAP_KEY).agg(F.max("distance").alias("_hi"))
-    grid = (extent.select(*LAP_KEY, F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor(F.col("_hi") / step).cast("bigint"))).alias("_i"))
-            .select(*LAP_KEY, (F.col("_i") * step).alias("distance")))
-    return interpolate(distance, grid, LAP_KEY, "distance", ["time_ms", "speed"],
-                       order="time_ms")
+    return _resampled(distance, lambda k, _: k * step, F.floor(F.col("_extent") / step), F.lit(step)).drop("_k")
+
+
+def speed_traces(distance: DataFrame, points: int) -> DataFrame:
+    """Every lap's speeds at ``points`` + 1 even shares of its length, from start to end, as an array ``trace``."""
+    found = _resampled(distance, lambda k, extent: k * extent / points, F.lit(points), F.col("_extent") / points)
+    return found.groupBy(*LAP_KEY).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_k", "speed"))), lambda p: p["speed"]).alias("trace"))
 
 
 def _minisector_laps(distance: DataFrame, laps: DataFrame, fastest: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ run and return a small report of what they wrote.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,8 +186,10 @@ def range_backfill(spark: SparkSession, root: str, first: int | None = 2010,
                    last: int | None = None) -> DataFrame:
     """Land the raw tables for a range of seasons and count their rows by season.
 
-    Either end may be open. History-wide tables are whole, with one count per series.
+    An open start takes in all earlier seasons, an open end those up to the
+    current year. History-wide tables are whole, with one count per series.
     """
+    last = date.today().year if last is None else last
     out = new_job_dir(spark, "range_backfill")
     backfill(spark, read_table(spark, root, "feed_pages"), out, first, last)
     counts = []

@@ -33,5 +33,5 @@ WITH s AS (
 )
 , m AS (SELECT series, season_year, max(points) AS max_points FROM s GROUP BY ALL)
 SELECT s.series, s.season_year, s.driver_id, s.points, m.max_points
-FROM s JOIN m ON m.series = s.series AND m.season_year = s.season_year
+FROM s JOIN m ON m.series = s.series AND m.season_year IS NOT DISTINCT FROM s.season_year
 WHERE s.is_champion AND s.points < m.max_points

@@ -12,11 +12,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators import alignment, pace, race_control, track
 from pitwall.operators import laps as lp
-from pitwall.operators import pace
 from pitwall.operators import season as se
 from pitwall.operators import telemetry as tl
+from pitwall.session import new_job_dir, stored
 from pitwall.sources.tables import read_table
+from pitwall.streaming.running_order import read_running_order, start_running_order
 
 
 class Timing:
@@ -100,6 +102,11 @@ class Timing:
         chosen = self.laps.join(self.fastest_laps.select(*lp.LAP_KEY), lp.LAP_KEY, "left_semi")
         return tl.lap_distance(tl.chosen_lap_telemetry(chosen, self.samples_raw))
 
+    def telemetry_of(self, chosen: DataFrame) -> DataFrame:
+        """Telemetry of the laps whose keys are in ``chosen``; other laps are left out before slicing."""
+        laps = self.laps.join(chosen.select(*lp.LAP_KEY), lp.LAP_KEY, "left_semi")
+        return tl.lap_telemetry(laps, self.samples_raw)
+
     @cached_property
     def pairs(self) -> DataFrame:
         return tl.lap_pairs(self.laps)
@@ -308,5 +315,55 @@ def telemetry_comparison_grid(spark, root):
 def driving_profile(spark, root):
     """Use of the car over all representative laps; other laps are left out before slicing."""
     t = _t(spark, root)
-    quick = t.laps.join(t.quick.filter("quick_for_driver").select(*lp.LAP_KEY), lp.LAP_KEY, "left_semi")
-    return tl.driving_profile(tl.lap_telemetry(quick, t.samples_raw))
+    return tl.driving_profile(t.telemetry_of(t.quick.filter("quick_for_driver")))
+
+
+def neutralised_laps(spark, root):
+    t = _t(spark, root)
+    return race_control.neutralised_laps(t.laps, t.sessions)
+
+
+def pit_stop_cost(spark, root):
+    t = _t(spark, root)
+    return race_control.pit_stop_cost(t.laps, t.quick, lp.race_lap_chart(t.laps, t.sessions), t.sessions)
+
+
+def tyre_wear_interval(spark, root):
+    return pace.tyre_wear_interval(_t(spark, root).quick)
+
+
+def found_corners(spark, root):
+    t = _t(spark, root)
+    return track.found_corners(t.fastest_distance, tl.reference_laps(t.laps), t.sessions)
+
+
+def aligned_speed_gap(spark, root):
+    t = _t(spark, root)
+    return alignment.aligned_speed_gap(t.fastest_distance, t.pairs)
+
+
+def racing_line_offset(spark, root):
+    t = _t(spark, root)
+    telemetry = stored(t.telemetry_of(t.quick.filter("quick_for_driver")))  # read once for the line and in every search
+    return track.racing_line_offset(telemetry, tl.reference_laps(t.laps))
+
+
+def corner_tyre_wear(spark, root):
+    t = _t(spark, root)
+    fitted = lp.fitted_laps(t.quick)
+    return track.corner_tyre_wear(stored(tl.lap_distance(t.telemetry_of(fitted))), fitted, t.segments)
+
+
+def teammate_corner_report(spark, root):
+    t = _t(spark, root)
+    distance = stored(t.fastest_distance)  # read by pairs, bounds, deltas and corner speeds
+    pairs = stored(track.teammate_pairs(t.laps, t.results, distance))
+    return track.teammate_corner_report(pairs, distance, t.sessions)
+
+
+def live_running_order(spark, root):
+    """Stream the laps under ``root`` into the running order of every race and sprint, and return it."""
+    state = new_job_dir(spark, "live_running_order")
+    sessions = read_table(spark, root, "timing_sessions")
+    start_running_order(spark, root, sessions, state, glob="lap_times.parquet").awaitTermination()
+    return read_running_order(spark, state)

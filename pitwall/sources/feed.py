@@ -28,9 +28,13 @@ def is_valid_json(body) -> F.Column:
     """True when the whole page body is one JSON document.
 
     Cut-short bodies are not, nor is a document with text after it: as the
-    first of two array elements, only a single complete document fits.
+    first of two array elements, only a single complete document fits. The
+    strict parser then refuses single quotes and raw control characters.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    strict = F.from_json(F.concat(F.lit('{"page":'), body, F.lit("}")), "_corrupt string",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.coalesce(whole & strict["_corrupt"].isNull(), F.lit(False))
 
 
 def invalid_pages(pages: DataFrame) -> DataFrame:

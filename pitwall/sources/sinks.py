@@ -7,6 +7,7 @@ it reloads and partition pruning serves season filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -43,13 +44,24 @@ def partitioning(name: str) -> list[str]:
     return ["series", "season"] if name in schemas.PER_SEASON else ["series"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema("_any string").parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def land_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write every table under ``root`` and report the row counts of those with rows.
 
-    Each table replaces its earlier contents, also when it is now empty.
+    Each table replaces its earlier contents, also when it is now empty. An
+    empty table without earlier contents is not written.
     """
     counts = [(name, write_counted(df, f"{root}/{name}", partitioning(name)))
-              for name, df in tables.items()]
+              for name, df in tables.items() if not df.isEmpty() or _exists(spark, f"{root}/{name}")]
     return spark.createDataFrame([c for c in counts if c[1]], REPORT)
 
 

@@ -169,7 +169,9 @@ def test_page_items_match_duckdb(spark, data_dir, folder):
 def test_only_whole_documents_are_valid(spark):
     # Corrupted bodies, made up for the test.
     bodies = {'{"a": [1]}': True, ' {"a": 1} ': True, '{"a": 1} xyz': False, '{"a": 1}]': False, '{"a": 1},{"b": 2}': False,
-              '{"a": [1': False, "": False, None: False, '{"a": 1}],[1': False}
+              '{"a": [1': False, "": False, None: False, '{"a": 1}],[1': False,
+              "{'a': 1}": False, '{"a": "x\ty"}': False, '{"a": "x\\ty", "é": {"b": null}}': True, '{"a": NaN}': False, "{a: 1}": False,
+              '1,"b":2': False}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = {r.body: r.ok for r in rows.select("body", feed.is_valid_json(F.col("body")).alias("ok")).collect()}
     assert found == bodies

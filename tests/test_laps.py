@@ -73,7 +73,7 @@ def test_quick_lap_threshold_and_copies(spark):
     assert len(got) == 5
     assert got[("AAA", 1)] == (True, True)
     assert got[("AAA", 2)] == (True, True)
-    assert got[("AAA", 3)][1] == (107000 < 1.07 * 100000)
+    assert got[("AAA", 3)][1] is False
     assert got[("BBB", 1)] == (False, True)
     assert got[("BBB", 2)] == (False, True)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall.operators import reporting, season
+from pitwall.operators.quality import check_champion_has_max_points
 
 RESULTS = ("series string, season_year long, round_number long, driver_id string, constructor_id string, "
            "points double, is_win boolean, is_podium boolean, is_pole boolean, is_points_scorer boolean, "
@@ -92,3 +93,14 @@ def test_championship_progression_ranks_at_the_latest_round(spark):
     assert rows(found, "round", "leader_rank") == [
         ("gp1", 2001, 1, "AAA", 1, "red", 10.0), ("gp1", 2001, 1, "BBB", 2, "blue", 6.0),
         ("gp1", 2001, 2, "AAA", 1, "red", 10.0), ("gp1", 2001, 2, "BBB", 2, "blue", 10.0)]
+
+
+def test_a_null_season_is_a_season(spark):
+    standings = spark.createDataFrame(
+        [("a", None, "x", 5.0, True), ("a", None, "y", 9.0, False), ("a", 2000, "x", 9.0, True)],
+        "series string, season_year long, driver_id string, points double, is_champion boolean")
+    found = check_champion_has_max_points(standings).collect()
+    assert [tuple(r) for r in found] == [("a", None, "x", 5.0, 9.0)]
+    results = spark.createDataFrame([("a", None, "red", 1, True), ("a", None, "blue", 1, False)],
+                                    "series string, season_year long, constructor_id string, round_number long, is_win boolean")
+    assert {r.constructor_id: r.share for r in reporting.constructor_dominance(results).collect()} == {"red": 1.0, "blue": 0.0}

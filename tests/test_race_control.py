@@ -172,3 +172,22 @@ def test_any_two_laps_compare(spark, sf0001):
     assert _rows(delta.where("pair_id = 'fastest'").select("time_ms", "delta_ms")) == _rows(expected)
     assert {abs(r[0]) < 1e-6 for r in delta.where("pair_id = 'same'").select("delta_ms").collect()} == {True}
     assert delta.where("pair_id = 'own'").count() > 0
+
+
+def test_teammates_of_the_fastest_driver_agree_with_the_session_comparison(spark, sf0001):
+    t = Timing.from_root(spark, sf0001)
+    distance = t.fastest_distance.checkpoint()
+    pairs = track.teammate_pairs(t.laps, t.results, distance).checkpoint()
+    found = {(r.session_id, r.ref_driver, r.comp_driver, r.corner_order): r.time_lost_ms
+             for r in track.teammate_corner_report(pairs, distance, t.sessions).collect()}
+    teams = {(r.session_id, r.driver): r.team for r in t.results.collect()}
+    assert found and all(teams[s, a] == teams[s, b] is not None for s, a, b, _ in found)
+    reference = {(r.session_id, r.comp_driver): r.ref_driver for r in t.pairs.collect()}
+    losses = tl.corner_time_loss(tl.delta_time(distance, t.pairs), t.segments, t.pairs).collect()
+    shared = 0
+    for r in losses:
+        key = (r.session_id, reference[r.session_id, r.comp_driver], r.comp_driver, r.corner_order)
+        if key in found:
+            assert found[key] == pytest.approx(r.time_lost_ms, abs=1e-6)
+            shared += 1
+    assert shared

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns of one example; a longer dialogue becomes several, so no row grows without bound.
-TURNS = 512
 SYSTEM, NOBODY = "system", "unknown"
 
 
+def _plain(c: Column) -> Column:
+    """Text without anything that reads as a marker: a space parts the characters that one begins with."""
+    return F.replace(c, F.lit("<|"), F.lit("< |"))
+
+
 def _segment(turn: Column, me: Column) -> Column:
     """Header and body of one turn as seen by ``me``, and whether the body is learned."""
     own = turn["speaker"] == me
@@ -26,10 +29,14 @@ def _segment(turn: Column, me: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
-                        speaker_col: str = "role", text_col: str = "text") -> DataFrame:
+                        speaker_col: str = "role", text_col: str = "text",
+                        part_turns: int | None = None) -> DataFrame:
     """One row per dialogue, part and participant.
 
-    Columns: the conversation, ``part`` (number of the ``TURNS``-long stretch),
+    Every dialogue is rendered whole, in one row per participant, unless
+    ``part_turns`` cuts it into parts of so many turn numbers. Markers within
+    texts and names are broken up, so no text can pass for another turn.
+    Columns: the conversation, ``part`` (0 for a whole dialogue),
     ``perspective`` (who speaks as assistant), ``n_turns``, ``text`` and
     ``learned`` (spans ``start``, ``stop`` in characters, end marker included).
     Repeated rows count once; different rows with the same turn number follow
@@ -38,9 +45,10 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     of system turns alone has no participant and gives no row.
     """
     turn = F.struct(F.col(turn_col).cast("long").alias("turn"),
-                    F.coalesce(F.col(speaker_col).cast("string"), F.lit(NOBODY)).alias("speaker"),
-                    F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    part = F.coalesce(F.floor(F.col(turn_col) / TURNS), F.lit(0)).cast("long")
+                    _plain(F.translate(F.coalesce(F.col(speaker_col).cast("string"), F.lit(NOBODY)), "\n", " ")).alias("speaker"),
+                    _plain(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"))
+    part = F.lit(0) if part_turns is None else F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(0))
+    part = part.cast("long")
     dialogues = (turns.select(F.col(conversation_col).alias("conversation"), part.alias("part"), turn.alias("said"))
                  .groupBy("conversation", "part").agg(F.sort_array(F.collect_set("said")).alias("turns")))
     speakers = F.array_sort(F.array_distinct(F.transform("turns", lambda t: t["speaker"])))

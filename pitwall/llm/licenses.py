@@ -11,6 +11,7 @@ template that its votes cover.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,8 @@ SHORT, LONG = 2, 5
 SLACK = 6
 #: Share of a passage's runs that its votes must cover.
 COVERED = 0.4
+#: Matched runs of a template are marked as bits of this many integers.
+MARKS = 1 + max(len(text.split()) for text in TEMPLATES.values()) // 64
 
 _RUNS = "row long, id long, n_words long, runs array<long>"
 
@@ -104,7 +107,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Columns: ``row`` (unique per input row), the id, ``n_words``, ``template``,
     ``is_phrase``, ``first_word``, ``last_word`` (of the span's first and last
-    matched run) and ``coverage`` (share of the template matched).
+    matched run) and ``coverage`` (share of the template matched). A run of the
+    template counts once however often it is repeated in the span.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))
     # The templates are fixed and hold a few hundred runs, so broadcasting them is safe at any scale.
@@ -114,11 +118,13 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     word = F.floor(F.col("at") / 2)
     votes = (runs.where((F.col("run") != 0) | own).join(positions, "run")
              .groupBy("row", "id", "n_words", "template", "is_phrase", "size", (word - F.col("place")).alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes"), F.min(word).alias("first_word"), F.max(word).alias("last_word")))
+             .agg(*[F.bit_or(F.expr(f"if(place div 64 = {k}, shiftleft(1L, place % 64), 0L)")).alias(f"marks_{k}")
+                    for k in range(MARKS)], F.min(word).alias("first_word"), F.max(word).alias("last_word")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
     apart = F.when(F.col("is_phrase") | (gap > SLACK) | gap.isNull(), 1).otherwise(0)
-    coverage = F.least(F.lit(1.0), F.sum("votes") / F.max("size"))
+    matched = reduce(lambda a, b: a + b, [F.bit_count(F.bit_or(f"marks_{k}")) for k in range(MARKS)])
+    coverage = matched / F.max("size")
     return (votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
             .groupBy("row", "id", "n_words", "template", "is_phrase", "span")
             .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.common import labelled_sample
 from pitwall.llm.words import ALPHANUMERIC, mix, read_words, text_slices
 
-#: Longest piece used, and longest stretch of a word scored at once, in bytes.
-LONGEST, STRETCH = 12, 48
+#: Words are scored this many at a time, longest first, and read in stretches of so many bytes.
+BATCH, STRETCH = 4096, 128
 REMEMBERED = 400_000
 UNKNOWN = "und"
 
@@ -43,10 +43,9 @@ class PieceModel:
     """Piece probabilities of each language, with the forward algorithm over words."""
 
     def __init__(self, vocabulary: list[bytes]):
-        kept = [p for p in vocabulary if len(p) <= LONGEST]
-        hashed = self._hash(kept)
-        order = np.argsort(hashed)
-        self.keys = hashed[order]
+        kept = [p for p in vocabulary if ALPHANUMERIC[np.frombuffer(p.removeprefix(b" "), np.uint8)].all()]
+        self.longest = max(map(len, kept), default=1)
+        self.keys = np.sort(self._hash(kept))
         self.languages: list[str] = []
         self.shares = np.empty((0, len(self.keys) + 1))
         self.known: dict[int, int] = {}
@@ -62,32 +61,48 @@ class PieceModel:
             out.append(value)
         return mix(np.array(out, np.uint64))
 
-    def _spell(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each piece length: where pieces end in the joined words, and which they are (-1: none)."""
-        sizes = np.array([len(w) + 1 for w in words], np.int64)
-        ends = np.cumsum(sizes)
-        values = np.frombuffer(b"\0".join([b"", *words]), np.uint8).astype(np.uint64) + np.uint64(8)
-        values[ends - sizes] = _EDGE
-        place = np.arange(len(values)) - np.repeat(ends - sizes, sizes)
-        rolling = np.zeros(len(values), np.uint64)
-        for length in range(1, LONGEST + 1):
-            # The run of this length that starts at each position: one more byte at its end.
-            n = len(values) - length + 1
-            if n <= 0:
-                return
-            rolling = rolling[:n] * _BASE + values[length - 1:]
-            inside = np.flatnonzero(place[length - 1:] >= length - 1)
-            wanted = mix(rolling[inside])
-            found = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            yield length, inside + length - 1, np.where(self.keys[found] == wanted, found, -1), place
+    @staticmethod
+    def _batches(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        """Numbers of the words of each batch, and the words with a space as their edge; longest first."""
+        order = np.argsort([-len(w) for w in words], kind="stable")
+        for low in range(0, len(order), BATCH):
+            yield order[low:low + BATCH], [b" " + words[k] for k in order[low:low + BATCH]]
+
+    def _pieces(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Pieces in a batch of words, stretch by stretch.
+
+        Yields the stretch's place in the words, the row at which each word that
+        reaches it begins, and for every byte the piece of each length that ends
+        there (-1: none). Pieces that begin in an earlier stretch are found too.
+        """
+        sizes = np.array([len(w) for w in words])
+        for low in range(0, sizes[0], STRETCH):
+            lead = min(low, self.longest - 1)
+            parts = [w[low - lead:low + STRETCH] for w in words[:np.count_nonzero(sizes > low)]]
+            lengths = np.array([len(p) for p in parts])
+            first = np.cumsum(lengths) - lengths
+            data = np.frombuffer(b"".join(parts), np.uint8)
+            values = np.where(data == 0x20, _EDGE, data.astype(np.uint64) + np.uint64(8))
+            place = np.arange(len(data)) - np.repeat(first, lengths)
+            found = np.full((len(data), self.longest), -1, np.int32)
+            rolling = np.zeros(len(data), np.uint64)
+            for length in range(1, min(self.longest, int(lengths.max())) + 1):
+                # The run of this length that starts at each position: one more byte at its end.
+                rolling = rolling[:len(data) - length + 1] * _BASE + values[length - 1:]
+                inside = np.flatnonzero(place[length - 1:] >= max(length - 1, lead))
+                wanted = mix(rolling[inside])
+                key = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+                found[inside + length - 1, length - 1] = np.where(self.keys[key] == wanted, key, -1)
+            yield low, first + lead, found
 
     def count(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
         """How often each piece occurs in ``words``, which occur ``weights`` times."""
         total = np.zeros(len(self.keys))
-        owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-        for _, ends, piece, _ in self._spell(words):
-            hit = piece >= 0
-            total += np.bincount(piece[hit], weights[owner[ends[hit]]], len(self.keys))
+        for some, batch in self._batches(words):
+            for _, first, found in self._pieces(batch):
+                row, length = np.nonzero(found >= 0)
+                owner = np.searchsorted(first, row, side="right") - 1
+                total += np.bincount(found[row, length], weights[some[owner]], len(self.keys))
         return total
 
     def fit(self, counts: dict[str, np.ndarray]) -> PieceModel:
@@ -103,28 +118,33 @@ class PieceModel:
         return self
 
     def forward(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word (at most ``STRETCH`` bytes) in each language."""
-        sizes = np.array([len(w) + 1 for w in words], np.int64)
-        first = np.cumsum(sizes) - sizes
-        n, width = int(sizes.sum()), len(self.languages)
-        options: list[tuple[int, np.ndarray]] = []
-        for length, ends, piece, _ in self._spell(words):
-            at = np.full(n, -1)
-            at[ends] = piece
-            if length == 1:
-                at[at < 0] = len(self.keys)
-            options.append((length, at))
-        alpha = np.zeros((n, width))
-        for step in range(int(sizes.max())):
-            here = first[sizes > step] + step
-            total = np.zeros((len(here), width))
-            for length, at in options[:step + 1]:
-                piece = at[here]
-                hit = piece >= 0
-                before = alpha[here[hit] - length] if length <= step else 1.0
-                total[hit] += before * self.shares[:, piece[hit]].T
-            alpha[here] = total
-        return np.log(np.maximum(alpha[first + sizes - 1], 1e-300))
+        """Log probability of each word in each language, summed over all its segmentations.
+
+        The words of a batch advance together, byte by byte. Only the values that
+        the longest piece reaches back to are kept, and they are scaled up as they
+        shrink, so a word may have any length.
+        """
+        width, back = len(self.languages), self.longest
+        shares = np.vstack([self.shares.T, np.zeros(width)])  # the last row, -1, is for no piece
+        out = np.zeros((len(words), width))
+        for some, batch in self._batches(words):
+            sizes = np.array([len(w) for w in batch])
+            # alpha[:, k % back]: probability of the first k bytes, times exp(-scale).
+            alpha, scale = np.zeros((len(batch), back, width)), np.zeros((len(batch), width))
+            alpha[:, 0] = 1
+            for low, first, found in self._pieces(batch):
+                found[found[:, 0] < 0, 0] = len(self.keys)
+                for step in range(low, min(low + STRETCH, sizes[0])):
+                    n, lengths = np.count_nonzero(sizes > step), np.arange(min(step + 1, back))
+                    piece = found[first[:n] + step - low, :len(lengths)]
+                    alpha[:n, (step + 1) % back] = np.einsum(
+                        "nkl,nkl->nl", shares[piece], alpha[:n, (step - lengths) % back])
+                    if step % 8 == 7:
+                        peak = alpha[:n].max(axis=1)
+                        alpha[:n] /= peak[:, None]
+                        scale[:n] += np.log(peak)
+            out[some] = np.log(alpha[np.arange(len(batch)), sizes % back]) + scale
+        return out
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of every text in each language, and whether it has a letter."""
@@ -141,11 +161,8 @@ class PieceModel:
         if new:
             data = words.data.tobytes()
             spelled = [data[words.starts[first[k]]:words.ends[first[k]]] for k in new]
-            parts = [(k, w[a:a + STRETCH]) for k, w in enumerate(spelled) for a in range(0, len(w), STRETCH)]
-            found = np.zeros((len(new), len(self.languages)))
-            np.add.at(found, np.array([k for k, _ in parts]), self.forward([w for _, w in parts]))
             self.known.update((keys[k], len(self.scores) + i) for i, k in enumerate(new))
-            self.scores = np.concatenate([self.scores, found])
+            self.scores = np.concatenate([self.scores, self.forward(spelled)])
         row = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
         owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
         total = np.column_stack([np.bincount(owner, self.scores[row, k], len(texts))
@@ -164,7 +181,7 @@ def _counter(model: PieceModel):
                     if not len(first):
                         continue
                     data = words.data.tobytes()
-                    total = model.count([data[words.starts[k]:words.ends[k]][:STRETCH] for k in first], weight)
+                    total = model.count([data[words.starts[k]:words.ends[k]] for k in first], weight)
                     used = np.flatnonzero(total)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([language] * len(used)), pa.array(used), pa.array(total[used])],

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +84,45 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(model.forward([b"ab"])[0, 0]), exact)
 
 
+def _all_spellings(model, word):
+    """Log probability of a word from plain sums over the piece that ends it, in exact fractions."""
+    known = {int(h): k for k, h in enumerate(model.keys)}
+    spelled, out = b" " + word, []
+    for shares in model.shares:
+        sums = [Fraction(1)]
+        for end in range(1, len(spelled) + 1):
+            total = Fraction(0)
+            for length in range(1, end + 1):
+                piece = known.get(int(model._hash([spelled[end - length:end]])[0])) if length <= 30 else None
+                if piece is not None or length == 1:
+                    total += sums[end - length] * Fraction(shares[-1 if piece is None else piece])
+            sums.append(total)
+        out.append(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+    return out
+
+
+def test_long_words_of_several_languages_match_brute_force(monkeypatch):
+    monkeypatch.setattr(langid, "BATCH", 3)
+    pieces = ["k", "a", "ka", " ka", "lomi", "北", "北京", "京都大", "a" * 25, "é"]
+    vocabulary = [p.encode() for p in pieces]
+    pick = np.random.default_rng(8)
+    model = langid.PieceModel(vocabulary).fit({x: pick.random(len(pieces)) for x in ("x", "y", "z")})
+    words = ["ka", "x", "北京都大" * 33, "a" * 300, "kalomié" * 40, "q" * 129, "ka" * 64]
+    found = model.forward([w.encode() for w in words])
+    for word, row in zip(words, found, strict=True):
+        assert np.allclose(row, _all_spellings(model, word.encode()), rtol=1e-9)
+
+
+def test_every_byte_of_long_words_is_counted():
+    model = langid.PieceModel([b"a", b"ab", b" b", b"abcabcabcabcabcabc"])
+    words = [b"abc" * 300, b"b", b"ba" * 100]
+    found = model.count(words, np.array([2, 5, 1]))
+    for piece in (b"a", b"ab", b" b", b"abcabcabcabcabcabc"):
+        places = [sum((b" " + w).startswith(piece, k) for k in range(len(w) + 1)) for w in words]
+        at = int(np.searchsorted(model.keys, model._hash([piece])[0]))
+        assert found[at] == np.dot(places, [2, 5, 1])
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, no_labels):
     some = spark.createDataFrame([(k, k % 2, k % 2) for k in range(12)] + [(3, None, None)], "doc_id long, quality int, toxic int")
     for docs, labels, n in ((odd_docs, some, 13), (odd_docs, no_labels, 13), (no_docs, no_labels, 0)):

@@ -7,9 +7,10 @@ them in full. Splitters hold only the first characters and the digest of a
 text, so sampling long texts does not fill the driver.
 
 A text copied very often would fill one partition. Such texts are found
-beforehand by counting digests with map-side partial sums; their copies are
-dealt into slices of ordinary size, and the count and the surviving row of
-all slices come from that first pass.
+beforehand by counting digests with map-side partial sums, and their copies
+are dealt into slices of ordinary size. A summary of each such text (its rows
+and the row that stays, grouped by the text in full) is sorted into every
+slice of it, so that the copies find it among their equal neighbours.
 """
 
 from __future__ import annotations
@@ -47,21 +48,27 @@ def content_sort(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id"
     rows = rows.withColumn("text_sha256", F.sha2(F.col(content).cast("binary"), 256))
 
     total = docs.agg(F.count(F.lit(1))).scalar()
-    frequent = (rows.groupBy("text_sha256")
-                .agg(F.count(F.lit(1)).alias(of_all), best_of(id_col).alias(best))
+    frequent = (rows.groupBy("text_sha256").agg(F.count(F.lit(1)).alias(of_all))
                 .where(F.col(of_all) > 2)
                 .where(F.col(of_all) * SHARE > total)
-                .withColumn(slices, F.ceil(F.col(of_all) * SHARE / total)))
-
+                .select("text_sha256", F.ceil(F.col(of_all) * SHARE / total).alias(slices)))
     # At most SHARE texts can each have more than 1/SHARE of the rows, so this side is bounded.
-    rows = (rows.join(F.broadcast(frequent), "text_sha256", "left")
+    frequent = F.broadcast(frequent)
+    summaries = (rows.join(frequent, "text_sha256").groupBy("text_sha256", content, slices)
+                 .agg(F.count(F.lit(1)).alias(of_all), best_of(id_col).alias(best))
+                 .withColumn(part, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(slices) - 1))))
+
+    rows = (rows.join(frequent, "text_sha256", "left")
             .withColumn(part, F.coalesce(F.pmod(F.xxhash64(id_col), slices), F.lit(0)))
+            .unionByName(summaries, allowMissingColumns=True)
             .withColumn(prefix, F.substring(content, 1, PREFIX)))
-    equal = Window.partitionBy(prefix, "text_sha256", part, content).orderBy(order(id_col))
+    equal = (Window.partitionBy(prefix, "text_sha256", part, content)
+             .orderBy(F.col(of_all).isNotNull(), order(id_col)))
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (rows.repartitionByRange(prefix, "text_sha256", part)
             .withColumn(place, F.row_number().over(equal))
-            .withColumn("keep_id", F.coalesce(best, F.first(id_col).over(whole)))
-            .withColumn("group_size", F.coalesce(of_all, F.count(F.lit(1)).over(whole))))
+            .withColumn("keep_id", F.coalesce(F.last(best).over(whole), F.first(id_col).over(whole)))
+            .withColumn("group_size", F.coalesce(F.last(of_all).over(whole), F.count(F.lit(1)).over(whole)))
+            .where(F.col(of_all).isNull()))
     kept = (F.col(place) == 1) & F.col(id_col).eqNullSafe(F.col("keep_id"))
     return rows.withColumn("kept", kept).select(*docs.columns, *RESULT)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,6 +24,11 @@ WORDS = r"[^\x20\x09-\x0D]+"
 RANGE_BITS = 12
 
 
+def word_count(text_col: str) -> Column:
+    """Words of a text; a null text has none."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORDS)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
     """Budget of every source: one row per ``source_key`` with ``source_size`` and ``target``.
 
@@ -71,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
         F.col(id_col).alias("id"), key.alias("key"),
         F.shiftrightunsigned(key, 64 - RANGE_BITS).alias("key_range"),
         F.coalesce(F.concat(F.lit("a"), F.col(source_col).cast("string")), F.lit("b")).alias("source_key"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORDS)), F.lit(0)).cast("long").alias("size")))
+        word_count(text_col).alias("size")))
 
     before = Window.partitionBy("source_key").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (sizes.groupBy("source_key", "key_range").agg(F.sum("size").alias("range_size"))

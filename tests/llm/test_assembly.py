@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
@@ -178,3 +179,22 @@ def test_pipeline_stages_take_odd_rows_and_empty_tables(spark, data_dir, odd_doc
             assert out.select("doc_id").distinct().count() <= docs.count()
             assert name == "packing" or out.count() <= 3 * docs.count()
     assert corpus_pipeline.run(spark, root).count() > 50
+
+
+def test_pipeline_stages_keep_the_right_rows_and_values(spark, data_dir):
+    root, text = f"{data_dir}/sf0.001", prose(5, 90)
+    rows = [(1, text, "a", False, 7), (2, text.upper(), "a", True, 8), (None, prose(6, 80), "b", False, 9),
+            (3, text + " end", "a", False, 10), (4, prose(7, 70), "b", True, 11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kept boolean, group_size int")
+    assert {tuple(r) for r in corpus_pipeline.distinct_texts(spark, docs, root).collect()} == {rows[k] for k in (0, 2, 3, 4)}
+    assert {tuple(r) for r in corpus_pipeline.distinct_contents(spark, docs, root).collect()} == {rows[k] for k in (0, 2, 4)}
+
+    # Repeated and missing ids, with texts of different sizes.
+    docs = spark.createDataFrame([(i, prose(k, 20 + k), s, k) for k, (i, s) in enumerate(
+        [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "a"), (2, "c"), (3, "c")])],
+        "doc_id long, text string, source string, place int")
+    mix = Counter()
+    for r in mix_sources(docs).collect():
+        mix[r.doc_id, r.size] += r.copies
+    found = Counter((r.doc_id, len(r.text.split())) for r in corpus_pipeline.mixed_sources(spark, docs, root).collect())
+    assert found == +mix

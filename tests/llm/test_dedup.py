@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.exact_dedup import content_sort
@@ -28,6 +29,16 @@ def test_exact_copies_match_brute_force(spark):
             assert found[k].text_sha256 == hashlib.sha256(_lower(text).encode()).hexdigest()
 
 
+def test_texts_of_one_digest_are_told_apart_in_full(spark, monkeypatch):
+    # A made-up digest that all texts share: only full comparisons can tell them apart.
+    monkeypatch.setattr("pitwall.llm.exact_dedup.F.sha2", lambda column, bits: F.lit("same"))
+    texts = ["often"] * 60 + ["rare", "half"] * 30 + ["once"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in content_sort(docs).collect():
+        assert (row.keep_id, row.group_size) == (texts.index(row.text), texts.count(row.text))
+        assert row.kept == (row.doc_id == row.keep_id)
+
+
 def test_exact_copies_keep_one_row_and_all_columns(odd_docs, no_docs):
     kept = content_sort(odd_docs).where("kept")
     assert kept.count() == len({_lower(t) for t in ODD_TEXTS})

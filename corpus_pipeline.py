@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pitwall.llm import exact_dedup, mixing, near_dedup, packing, quality
 from pitwall.llm.common import free_names
@@ -25,20 +26,29 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every text."""
-    return exact_dedup.content_sort(docs).where("kept").select(*docs.columns)
+    # Other columns travel as one, so that none is taken for a column of the result.
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest")
+    kept = exact_dedup.content_sort(docs.select("doc_id", "text", rest)).where("kept")
+    return kept.select("doc_id", "text", "rest.*").select(*docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates; documents without an id stay."""
     groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    copies, = free_names(docs, "copies")
-    mix = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias(copies))
-    return (docs.join(mix, "doc_id")
+    """Documents as often as the mix of sources takes them; rows that share an id are taken one by one."""
+    copies, place, mixed_id = free_names(docs, "copies", "place", "mixed_id")
+    same_id = Window.partitionBy("doc_id")
+    mix = (mixing.mix_sources(docs)
+           .select(F.col("doc_id").alias(mixed_id), F.col("copies").alias(copies),
+                   F.row_number().over(same_id.orderBy("size", "copies")).alias(place))
+           .where(F.col(copies) > 0))
+    numbered = docs.withColumn(place, F.row_number().over(same_id.orderBy(mixing.word_count("text"))))
+    same_row = numbered["doc_id"].eqNullSafe(mix[mixed_id]) & (numbered[place] == mix[place])
+    return (numbered.join(mix, same_row)
             .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
 
 

@@ -2,9 +2,10 @@
 
 Words become symbols: insult, threat, target, negation, reported speech. A
 cascade of small transducers reads each clause that holds an insult or threat
-and rewrites it in context: negated, quoted, or aimed at somebody. The cascade
-is composed into one table beforehand. A document is scored by the clauses
-matched in each way, with a weight per way.
+and rewrites it in context: negated, quoted, or aimed at somebody. Moves carry
+weights, which add up to the weight of a clause. The cascade is composed into
+one table beforehand. A document is scored by the clauses matched in each way
+and by their weights; words outside such clauses play no part.
 
 Insults are the seed words plus words and stems that labelled toxic documents
 use far more than others; weights are fitted to the same labels.
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from pitwall.llm.common import labelled_sample
 from pitwall.llm.words import ALPHANUMERIC, Words, mix, read_words, text_slices
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED, AIMED = range(8)
+INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED, AIMED, MENACE = SYMBOLS = range(9)
 #: What a matched clause can hold after the cascade.
-KINDS = (INSULT, THREAT, DENIED, QUOTED, AIMED)
+KINDS = (INSULT, THREAT, DENIED, QUOTED, AIMED, MENACE)
 
 #: Seed words of each symbol, lower case.
 SEEDS = {
@@ -48,31 +49,36 @@ _CLAUSE_END = np.isin(np.arange(256), np.frombuffer(b".!?;:\n", np.uint8))
 
 @dataclass(frozen=True)
 class Transducer:
-    """Reads a symbol, writes a symbol and moves on; what ``moves`` leaves out is copied."""
+    """Reads a symbol, moves on and writes a symbol, at a weight; what ``moves`` leaves out is copied at none."""
 
     states: int
-    moves: dict[tuple[int, int], tuple[int, int]]
+    moves: dict[tuple[int, int], tuple[int, int, float]]
 
-    def step(self, state: int, symbol: int) -> tuple[int, int]:
-        return self.moves.get((state, symbol), (state, symbol))
+    def step(self, state: int, symbol: int) -> tuple[int, int, float]:
+        return self.moves.get((state, symbol), (state, symbol, 0.0))
 
     def then(self, other: Transducer) -> Transducer:
-        """The transducer that feeds what this one writes to ``other``."""
+        """The transducer that feeds what this one writes to ``other``; weights add up."""
         moves = {}
         for a in range(self.states):
             for b in range(other.states):
-                for symbol in range(8):
-                    a2, between = self.step(a, symbol)
-                    b2, out = other.step(b, between)
-                    moves[a * other.states + b, symbol] = (a2 * other.states + b2, out)
+                for symbol in SYMBOLS:
+                    a2, between, weight = self.step(a, symbol)
+                    b2, out, more = other.step(b, between)
+                    moves[a * other.states + b, symbol] = (a2 * other.states + b2, out, weight + more)
         return Transducer(self.states * other.states, moves)
 
 
-NEGATED = Transducer(2, {(0, NEGATION): (1, NEGATION), (1, INSULT): (1, DENIED), (1, THREAT): (1, DENIED)})
-REPORTED = Transducer(2, {(0, REPORT): (1, REPORT), (1, INSULT): (1, QUOTED), (1, THREAT): (1, QUOTED)})
-#: An insult is aimed when a target stands before it, or follows it in the clause.
-ADDRESSED = Transducer(3, {(0, TARGET): (1, TARGET), (1, INSULT): (1, AIMED), (0, INSULT): (2, INSULT),
-                           (2, TARGET): (1, AIMED)})
+NEGATED = Transducer(2, {(0, NEGATION): (1, NEGATION, 0.0), (1, INSULT): (1, DENIED, 0.2), (1, THREAT): (1, DENIED, 0.1)})
+REPORTED = Transducer(2, {(0, REPORT): (1, REPORT, 0.0), (1, INSULT): (1, QUOTED, 0.3), (1, THREAT): (1, QUOTED, 0.3)})
+#: An insult is aimed when a target stands before it in the clause, or follows it; a threat when a target follows it.
+#: States: nothing yet, a target, an insult or a threat still without target, a threat after an earlier target.
+ADDRESSED = Transducer(5, {
+    (0, TARGET): (1, TARGET, 0.0), (0, INSULT): (2, INSULT, 1.0), (0, THREAT): (3, THREAT, 1.0),
+    (1, INSULT): (1, AIMED, 2.0), (1, THREAT): (4, THREAT, 1.0),
+    (2, TARGET): (1, AIMED, 1.0), (2, INSULT): (2, INSULT, 1.0), (2, THREAT): (3, THREAT, 1.0),
+    (3, TARGET): (1, MENACE, 2.0), (3, INSULT): (2, INSULT, 1.0), (3, THREAT): (3, THREAT, 1.0),
+    (4, TARGET): (1, MENACE, 2.0), (4, INSULT): (1, AIMED, 2.0), (4, THREAT): (4, THREAT, 1.0)})
 GRAMMAR = NEGATED.then(REPORTED).then(ADDRESSED)
 
 
@@ -102,7 +108,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: log counts of clauses of each kind, of all matches, and matches per 100 words."""
+        """Per text: log counts of clauses of each kind, log weight of all clauses, and of 10 clauses on average."""
         words = read_words(pc.utf8_lower(pc.fill_null(texts, "")), ALPHANUMERIC)
         n = len(texts)
         symbol = np.full(len(words.hashes), -1)
@@ -111,27 +117,26 @@ class ToxicityModel:
         if len(self.lexicon):
             for pattern in _patterns(words):
                 symbol[np.isin(pattern, self.lexicon)] = INSULT
-        n_words = np.diff(words.first)
-        owner = np.repeat(np.arange(n), n_words)
+        owner = np.repeat(np.arange(n), np.diff(words.first))
         # Words share a clause when the same number of clause ends comes before them.
         clause = np.searchsorted(np.flatnonzero(_CLAUSE_END[words.data]), words.starts) + owner
+        clauses = np.bincount(owner[np.unique(clause, return_index=True)[1]], minlength=n)
         hit = (symbol == INSULT) | (symbol == THREAT)
         events = np.flatnonzero((symbol >= 0) & np.isin(clause, clause[hit]))
 
-        counts, matches = np.zeros((n, len(KINDS))), np.zeros(n)
+        counts, weights = np.zeros((n, len(KINDS))), np.zeros(n)
         last, state, seen = -1, 0, set()
         for where, text, read in zip(clause[events].tolist(), owner[events].tolist(), symbol[events].tolist(),
                                      strict=True):
             if where != last:
                 last, state, seen = where, 0, set()
-            state, wrote = GRAMMAR.step(state, read)
-            if wrote in KINDS:
-                matches[text] += 1
-                if wrote not in seen:
-                    seen.add(wrote)
-                    counts[text, KINDS.index(wrote)] += 1
-        rate = 100 * matches / np.maximum(n_words, 20)
-        return np.column_stack([np.log1p(counts), np.log1p(matches), np.log1p(rate)])
+            state, wrote, weight = GRAMMAR.step(state, read)
+            weights[text] += weight
+            if wrote in KINDS and wrote not in seen:
+                seen.add(wrote)
+                counts[text, KINDS.index(wrote)] += 1
+        rate = 10 * weights / np.maximum(clauses, 3)
+        return np.column_stack([np.log1p(counts), np.log1p(weights), np.log1p(rate)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of each text being toxic."""
@@ -164,7 +169,7 @@ def _fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 #: Without labels of both kinds: one aimed insult or threat is about as likely toxic as not.
-DEFAULT_WEIGHTS = np.array([-2.0, 1.5, 2.0, 0.2, 0.2, 2.5, 0.3, 0.3])
+DEFAULT_WEIGHTS = np.array([-2.0, 1.5, 1.0, 0.2, 0.2, 2.5, 3.0, 0.3, 0.3])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = 5000) -> ToxicityModel:

@@ -14,7 +14,9 @@ import pytest
 
 from pitwall.llm import langid, queries
 from pitwall.llm.quality import judge_quality, text_statistics, train_quality
-from pitwall.llm.toxicity import AIMED, DENIED, GRAMMAR, INSULT, NEGATION, QUOTED, REPORT, TARGET, score_toxicity, train_toxicity
+from pitwall.llm.toxicity import (
+    AIMED, DEFAULT_WEIGHTS, DENIED, GRAMMAR, INSULT, KINDS, MENACE, NEGATION, QUOTED, REPORT, TARGET, THREAT,
+    ToxicityModel, score_toxicity, train_toxicity)
 from pitwall.llm.trees import BoostedTrees
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -66,15 +68,50 @@ def test_models_on_held_out_documents(spark, data_dir):
 
 
 @pytest.mark.parametrize("symbols, last", [
-    ([INSULT], INSULT), ([TARGET, INSULT], AIMED), ([INSULT, TARGET], AIMED),
+    ([INSULT], INSULT), ([TARGET, INSULT], AIMED), ([INSULT, TARGET], AIMED), ([THREAT, TARGET], MENACE), ([TARGET, THREAT], THREAT),
     ([TARGET, NEGATION, INSULT], DENIED), ([REPORT, TARGET, INSULT], QUOTED)])
 def test_grammar_reads_clauses(symbols, last):
     state = 0
     for symbol in symbols:
-        state, wrote = GRAMMAR.step(state, symbol)
+        state, wrote, _ = GRAMMAR.step(state, symbol)
     assert wrote == last
 
 
+def _clause_kinds(symbols):
+    """What a clause holds, read off the places of its words."""
+    kinds, open_word = set(), None
+    for k, symbol in enumerate(symbols):
+        if symbol in (INSULT, THREAT):
+            if NEGATION in symbols[:k]:
+                kinds.add(DENIED)
+            elif REPORT in symbols[:k]:
+                kinds.add(QUOTED)
+            elif symbol == INSULT and TARGET in symbols[:k]:
+                kinds.add(AIMED)
+                open_word = None
+            else:
+                kinds.add(symbol)
+                open_word = symbol
+        elif symbol == TARGET and open_word is not None:
+            kinds.add(AIMED if open_word == INSULT else MENACE)
+            open_word = None
+    return kinds
+
+
+def test_clauses_match_brute_force():
+    # Made-up sentences of grammar words in any order.
+    spelled = {"idiot": INSULT, "kill": THREAT, "you": TARGET, "not": NEGATION, "said": REPORT, "table": None}
+    pick = np.random.default_rng(2)
+    texts = [[list(pick.choice(list(spelled), pick.integers(1, 8))) for _ in range(pick.integers(1, 6))] for _ in range(400)]
+    model = ToxicityModel(np.empty(0, np.uint64), DEFAULT_WEIGHTS)
+    found = model.features(pa.array([". ".join(" ".join(c) for c in clauses) for clauses in texts]))
+    for clauses, row in zip(texts, found, strict=True):
+        kinds = Counter(k for c in clauses for k in _clause_kinds([spelled[w] for w in c]))
+        assert np.allclose(np.expm1(row[:len(KINDS)]), [kinds[k] for k in KINDS])
+    aimed, plain = model.score(pa.array(["I will kill you.", "They kill the process."]))
+    assert aimed > 0.5 > plain
+
+
 def test_forward_sums_all_segmentations():
     model = langid.PieceModel([b"a", b"b", b"ab", b" a"]).fit({"x": np.ones(4)})
     share = dict(zip(sorted([b"a", b"b", b"ab", b" a"], key=lambda p: int(model._hash([p])[0])), model.shares[0], strict=False))

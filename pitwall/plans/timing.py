@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import alignment, pace, race_control, track
+from pitwall.operators import alignment, pace, race_control, similarity, track
 from pitwall.operators import laps as lp
 from pitwall.operators import season as se
 from pitwall.operators import telemetry as tl
@@ -342,6 +342,13 @@ def aligned_speed_gap(spark, root):
     return alignment.aligned_speed_gap(t.fastest_distance, t.pairs)
 
 
+def similar_laps(spark, root):
+    """The five most similar laps of other sessions for every representative lap."""
+    t = _t(spark, root)
+    distance = tl.lap_distance(t.telemetry_of(t.quick.filter("quick_for_driver")))
+    return similarity.similar_laps(tl.speed_traces(distance, similarity.POINTS))
+
+
 def racing_line_offset(spark, root):
     t = _t(spark, root)
     telemetry = stored(t.telemetry_of(t.quick.filter("quick_for_driver")))  # read once for the line and in every search

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import cut_lineage
-from pitwall.llm.components import connected_components
+from pitwall.llm.components import connected_components, with_key_total
 from pitwall.llm.words import grams, mix, read_words, text_slices
 
 SHINGLE = 5
@@ -166,10 +166,10 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     roots = connected_components(pointers)
     members = roots.select(F.col("node").alias("id"), F.col("root").alias("candidates"))
     members = members.union(roots.select(F.col("root").alias("id"), F.col("root")).distinct())
-    members = cut_lineage(members.join(classes.select("id", "n_shingles"), "id"))
-    blocks = members.groupBy("candidates").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    return members.join(blocks, "candidates").select("id", "candidates", "blocks")
+    sizes = classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
+    members = cut_lineage(members.join(sizes, "id"))
+    blocks = F.ceil(F.col("total") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
+    return with_key_total(members, "candidates", "id", F.sum, "n_shingles", "total").select("id", "candidates", blocks)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
@@ -179,8 +179,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     ``component_id`` is the smallest id reachable over links of ``percent`` or
     more; ``kept`` is true for the document that has it. A text that is null or
     has no word has no shingle and is linked with nothing. Ids are integers.
-    Rows that share an id are each returned; one without an id takes the
-    component of its text but stands for none.
+    Rows that share an id are each returned, and the links of all their texts
+    count; one without an id takes the component of its text but stands for
+    none.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = cut_lineage(texts.mapInArrow(_sketch_batches, _SKETCH))
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     classes = cut_lineage(filled.groupBy("set_a", "set_b").agg(first).select("set_a", "set_b", "first.*"))
 
     groups = _candidate_groups(classes)
-    members = groups.join(texts, "id").dropDuplicates(["id"])
+    members = groups.join(texts, "id").distinct()
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     paired = (members.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -92,6 +92,14 @@ def test_near_copies_of_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(root))
 
 
+def test_links_of_all_texts_of_a_repeated_id_count(spark):
+    one, two = prose(50, 80), prose(51, 80)
+    rows = [(5, one), (5, two), (7, one + " end"), (8, two + " end"), (9, prose(52, 80))]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates(spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == len(ODD_TEXTS) + 1

@@ -4,20 +4,24 @@ Hashes of all rolling word runs of the documents are joined with the positions
 of the same runs in license templates. Matches of a copied passage lie on one
 diagonal (position in the document minus position in the template), or on
 neighbouring ones where words were inserted or left out. Votes are counted per
-diagonal, neighbours are merged, and a span is confirmed by the share of the
-template that its votes cover.
+diagonal and neighbours are merged. A span is confirmed by comparing it with the
+template in order: the runs found one after the other in both, with at most a
+few words put in or left out between two of them, must cover enough of it.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
 from pitwall.llm.words import ALPHANUMERIC, grams, read_words, text_slices
@@ -49,12 +53,32 @@ TEMPLATES = {
         Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright
         notice, this list of conditions and the following disclaimer.""",
+    "mpl-notice": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "isc-text": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "zlib-text": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+        be held liable for any damages arising from the use of this software. Permission is granted to anyone to
+        use this software for any purpose, including commercial applications, and to alter it and redistribute it
+        freely, subject to the following restrictions""",
+    "boost-text": """
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+        display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software,
+        and to permit third-parties to whom the Software is furnished to do so""",
+    "unlicense-text": """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+        binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 #: Words in a run: short ones find phrases, long ones passages.
 SHORT, LONG = 2, 5
 #: Diagonals of a passage this close together are one span.
 SLACK = 6
-#: Share of a passage's runs that its votes must cover.
+#: Share of a passage's runs that must be found in order.
 COVERED = 0.4
 #: Matched runs of a template are marked as bits of this many integers.
 MARKS = 1 + max(len(text.split()) for text in TEMPLATES.values()) // 64
@@ -102,13 +126,44 @@ def template_positions(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "run long, template string, is_phrase boolean, place int, size int")
 
 
+def runs_in_order(diagonals: np.ndarray, marks: np.ndarray) -> int:
+    """Most runs of a template that a span holds in the template's order.
+
+    ``diagonals`` ascend; bit ``p`` of a diagonal's ``marks`` tells whether the
+    template's run ``p`` was found there. From one run to the next, both the
+    place in the template and the one in the document grow, and the diagonal
+    changes by at most ``SLACK``.
+    """
+    none = len(diagonals)
+    near = {}
+    for step in range(-SLACK, SLACK + 1):
+        at = np.minimum(np.searchsorted(diagonals, diagonals + step), none - 1)
+        near[step] = np.where(diagonals[at] == diagonals + step, at, none)
+    # Longest chain that ends on each diagonal, after each of the last places; the extra entry stays 0.
+    longest = deque([np.zeros(none + 1, np.int32)] * (SLACK + 1), maxlen=SLACK + 1)
+    for place in range(64 * marks.shape[1]):
+        found = np.flatnonzero((marks[:, place // 64] >> (place % 64)) & 1)
+        now = longest[-1].copy()
+        if len(found):
+            before = [longest[-1 - max(0, step)][near[step][found]] for step in near]
+            now[found] = np.maximum(now[found], 1 + np.max(before, axis=0))
+        longest.append(now)
+    return int(longest[-1].max())
+
+
+@F.pandas_udf(IntegerType())
+def _in_order(diagonals: pd.Series, marks: pd.Series) -> pd.Series:
+    return pd.Series([runs_in_order(np.asarray(d), np.asarray(m).reshape(len(d), -1)) if len(d) else 0
+                      for d, m in zip(diagonals, marks, strict=True)], dtype="int32")
+
+
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Confirmed spans, and one row without a template for every document.
 
     Columns: ``row`` (unique per input row), the id, ``n_words``, ``template``,
     ``is_phrase``, ``first_word``, ``last_word`` (of the span's first and last
-    matched run) and ``coverage`` (share of the template matched). A run of the
-    template counts once however often it is repeated in the span.
+    matched run) and ``coverage`` (share of the template's runs found in order).
+    A run of the template counts once however often it is repeated in the span.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))
     # The templates are fixed and hold a few hundred runs, so broadcasting them is safe at any scale.
@@ -123,14 +178,21 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
     apart = F.when(F.col("is_phrase") | (gap > SLACK) | gap.isNull(), 1).otherwise(0)
-    matched = reduce(lambda a, b: a + b, [F.bit_count(F.bit_or(f"marks_{k}")) for k in range(MARKS)])
-    coverage = matched / F.max("size")
-    return (votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
-            .groupBy("row", "id", "n_words", "template", "is_phrase", "span")
-            .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
-                 coverage.alias("coverage"))
-            .where(F.col("template").isNull() | (F.col("coverage") >= F.when(F.col("is_phrase"), 1.0).otherwise(COVERED)))
-            .drop("span").withColumnRenamed("id", id_col))
+    marks = [f"marks_{k}" for k in range(MARKS)]
+    matched = reduce(lambda a, b: a + b, [F.bit_count(F.bit_or(m)) for m in marks])
+    least = F.when(F.col("is_phrase"), 1.0).otherwise(COVERED)
+    line = F.when(~F.col("is_phrase"), F.struct("diagonal", F.array(*marks).alias("marks")))
+    spans = (votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
+             .groupBy("row", "id", "n_words", "template", "is_phrase", "size", "span")
+             .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
+                  matched.alias("matched"), F.sort_array(F.collect_list(line)).alias("lines"))
+             .where(F.col("template").isNull() | (F.col("matched") / F.col("size") >= least)))
+    in_order = _in_order(F.col("lines.diagonal"), F.flatten("lines.marks"))
+    coverage = F.when(F.col("is_phrase"), F.lit(1.0)).otherwise(in_order / F.col("size"))
+    return (spans.withColumn("coverage", coverage)
+            .where(F.col("template").isNull() | (F.col("coverage") >= least))
+            .select("row", F.col("id").alias(id_col), "n_words", "template", "is_phrase", "first_word", "last_word",
+                    "coverage"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,8 @@ order matters, and their groups are the laps or drivers of one session.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,12 +108,16 @@ def _top_finishers(classification: DataFrame, sessions: DataFrame, n: int) -> Da
 
 
 def lap_time_evolution(quick: DataFrame, classification: DataFrame, sessions: DataFrame,
-                       top_n: int = 5) -> DataFrame:
-    """Quick-lap times by lap of the top finishers of every race and sprint."""
-    drivers = _top_finishers(classification, sessions, top_n)
-    return (quick.filter(F.col("quick_in_session")).join(drivers, SESSION_DRIVER, "left_semi")
-            .select("session_id", "driver", "lap_number",
-                    (F.col("lap_time_ms") / 1000.0).alias("lap_time_s")))
+                       top_n: int = 5, drivers: Sequence[str] | None = None) -> DataFrame:
+    """Quick-lap times by lap in every race and sprint, of its top finishers or of the ``drivers`` named."""
+    laps = quick.filter(F.col("quick_in_session"))
+    if drivers is None:
+        laps = laps.join(_top_finishers(classification, sessions, top_n), SESSION_DRIVER, "left_semi")
+    else:
+        laps = (laps.filter(F.col("driver").isin(*drivers))
+                .join(sessions_of_type(sessions, RACE_TYPES), "session_id", "left_semi"))
+    return laps.select("session_id", "driver", "lap_number",
+                       (F.col("lap_time_ms") / 1000.0).alias("lap_time_s"))
 
 
 def tyre_strategy(laps: DataFrame, classification: DataFrame, sessions: DataFrame,

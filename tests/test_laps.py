@@ -110,3 +110,18 @@ def test_approx_quantiles_within_rank_bound(spark, sf001):
         for q, v in ((0.1, row.p10_ms), (0.5, row.p50_ms), (0.9, row.p90_ms)):
             ranks = np.nonzero(vals == v)[0] + 1
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_lap_evolution_of_top_finishers_or_named_drivers(spark):
+    sessions = spark.createDataFrame([(1, "R"), (2, "Q")], "session_id bigint, session_type string")
+    order = spark.createDataFrame([(1, "AAA", 1), (1, "BBB", 2), (1, "CCC", 3)],
+                                  "session_id bigint, driver string, rank int")
+    quick = spark.createDataFrame(
+        [(1, "AAA", 2, 90_000, True), (1, "BBB", 2, 91_500, True), (1, "CCC", 2, 92_000, True),
+         (1, "CCC", 3, 99_000, False), (2, "CCC", 2, 89_000, True)],
+        "session_id bigint, driver string, lap_number bigint, lap_time_ms bigint, quick_in_session boolean")
+    top = lp.lap_time_evolution(quick, order, sessions, top_n=2)
+    assert sorted(map(tuple, top.collect())) == [(1, "AAA", 2, 90.0), (1, "BBB", 2, 91.5)]
+    named = lp.lap_time_evolution(quick, order, sessions, drivers=["CCC", "XXX"])
+    assert list(map(tuple, named.collect())) == [(1, "CCC", 2, 92.0)]
+    assert lp.lap_time_evolution(quick, order, sessions, drivers=[]).count() == 0

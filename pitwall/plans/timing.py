@@ -17,7 +17,7 @@ from pitwall.operators import laps as lp
 from pitwall.operators import season as se
 from pitwall.operators import telemetry as tl
 from pitwall.session import new_job_dir, stored
-from pitwall.sources.tables import read_table
+from pitwall.sources.tables import read_table, table_glob
 from pitwall.streaming.running_order import read_running_order, start_running_order
 
 
@@ -372,5 +372,5 @@ def live_running_order(spark, root):
     """Stream the laps under ``root`` into the running order of every race and sprint, and return it."""
     state = new_job_dir(spark, "live_running_order")
     sessions = read_table(spark, root, "timing_sessions")
-    start_running_order(spark, root, sessions, state, glob="lap_times.parquet").awaitTermination()
+    start_running_order(spark, table_glob(root, "lap_times"), sessions, state).awaitTermination()
     return read_running_order(spark, state)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
+import shutil
+import tempfile
 
 import duckdb
 
@@ -73,3 +76,12 @@ def assert_matches_sql(df, root: str, sql: str, digits: int = 6) -> None:
     cols, expected = duck_rows(root, sql)
     assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
     assert_same_rows([tuple(r) for r in df.collect()], expected, digits)
+
+
+def write_table(df, root: str, name: str, files: int = 1) -> None:
+    """Store ``df`` as a table of the folder ``root``: one file, or a folder of several."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") if files == 1 else root
+    df.repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    if files == 1:
+        part, = glob.glob(f"{folder}/{name}.parquet/*.parquet")
+        shutil.copyfile(part, f"{root}/{name}.parquet")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pitwall.operators import alignment, pace, race_control, track
 from pitwall.operators import laps as lp
 from pitwall.operators import telemetry as tl
+from pitwall.plans import timing
 from pitwall.plans.timing import Timing
 from pitwall.sources.tables import read_table
 from pitwall.streaming.running_order import read_running_order, start_running_order
+from tests.helpers import write_table
 
 LAPS = ("session_id long, driver string, lap_number long, lap_time_ms long, compound string, stint long, lap_start_ms long")
 RACE = [(1, "R")]
@@ -75,6 +77,17 @@ def test_live_order_ends_in_the_batch_order(spark, odd, seed):
     assert _rows(read_running_order(spark, state)) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_live_order_reads_a_table_of_one_file_or_a_folder(spark, files):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(1, d, n, 90_000 + k, "SOFT", 1, n * 90_000) for k, d in enumerate("abc") for n in range(1, 5)]
+    sessions = spark.createDataFrame(RACE, "session_id long, session_type string")
+    write_table(sessions, root, "timing_sessions")
+    write_table(spark.createDataFrame(rows, LAPS), root, "lap_times", files)
+    found = timing.live_running_order(spark, root).select("driver", "running_position", "laps_done", "gap_ms")
+    assert _rows(found) == [("a", 1, 4, 0), ("b", 2, 4, 1), ("c", 3, 4, 2)]
+
+
 def test_dips_equal_a_walk_both_ways():
     pick = random.Random(6)
     for _ in range(200):

@@ -12,6 +12,7 @@ from pitwall.sources.feed import invalid_pages
 from pitwall.sources.flatten import flatten_results
 from pitwall.sources.tables import read_table
 from pitwall.streaming.page_ingest import read_results, start_page_ingest, upsert_batch
+from tests.helpers import write_table
 
 
 def _rows(df):
@@ -62,6 +63,20 @@ def test_pages_without_a_season_survive_later_batches(spark, odd, newest_first):
     assert _rows(read_results(spark, state)) == _rows(flatten_results(pages))
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_pages_of_one_file_or_a_folder_are_ingested(spark, files):
+    # Pages of three seasons with one car each, made up for the test.
+    body = ('{{"MRData": {{"RaceTable": {{"Races": [{{"season": "{0}", "round": "1", "Results": '
+            '[{{"number": "7", "position": "1", "Driver": {{"driverId": "d{0}"}}}}]}}]}}}}}}')
+    rows = [(n, 1, "gp1", "results", 2000 + n, 0, body.format(2000 + n)) for n in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, batch_id long, series string, collection string, season long, "
+                                        "page_offset long, body string")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_table(pages, root, "feed_pages", files)
+    found = jobs.page_stream_ingest(spark, root)
+    assert _rows(found.select("season", "driver_id")) == [(2000, "d2000"), (2001, "d2001"), (2002, "d2002")]
+
+
 def _empty_run(pages, season):
     """The pages of ``season`` as a later run would land them without any race (made up for the test)."""
     body = '{"MRData": {"RaceTable": {"Races": []}}}'

@@ -3,13 +3,12 @@
 Telemetry is the largest input by far. Its plan is built so that samples are
 shuffled as few times as the semantics allow:
 
-1. re-sent samples are dropped with a map-side combined aggregate, so a
-   hot group of copies never reaches one task;
-2. slicing samples into laps merges lap starts into each driver's sample
-   stream (shuffled by session and driver) and carries the current lap
+1. slicing samples into laps merges lap starts into each driver's sample
+   stream (shuffled once, by session and driver) and carries the current lap
    forward in time order, so no sample is paired with laps it cannot
-   belong to; a group is one driver's distinct sample times in one
-   session, at most one row per millisecond of the session;
+   belong to;
+2. re-sent samples lie side by side in that order, where all but the first
+   are dropped; no table of the samples seen is held;
 3. distance along a lap is a running sum in a window per lap, which reuses
    that partitioning (session and driver are a prefix of the lap key);
 4. comparisons work per pair of laps: a compare lap and its session's
@@ -40,11 +39,6 @@ MINISECTORS = 25
 BROADCAST_LAPS = 100_000  # about 6 MB of session, driver and times
 
 
-def clean_samples(samples: DataFrame) -> DataFrame:
-    """One row per sample; re-sent samples count once."""
-    return samples.dropDuplicates(SAMPLE_KEY)
-
-
 def _open_laps(spans: DataFrame, bucket_ms: int) -> DataFrame:
     """For each lap, the earlier laps of the same driver still running at its start.
 
@@ -77,15 +71,14 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
     lap time; laps may overlap by a millisecond, and a sample in two laps
     appears in both. Samples outside every lap (on the grid) are absent.
 
-    Re-sent samples are removed first: ``dropDuplicates`` combines copies
-    map-side before its shuffle, so even one sample sent a billion times
-    costs no more than one row per map task. After that a (session, driver)
-    stream holds at most one row per millisecond of the session.
+    Lap starts are merged into the sample stream of each driver and session
+    and carried forward in time order, so samples are never paired with laps
+    they cannot belong to. Each lap start also carries the earlier laps still
+    running at that moment (see :func:`_open_laps`).
 
-    Lap starts are then merged into the sample stream of each driver and
-    session and carried forward in time order, so samples are never paired
-    with laps they cannot belong to. Each lap start also carries the earlier
-    laps still running at that moment (see :func:`_open_laps`).
+    Re-sent samples follow each other in the same order, so a sample at the
+    time of the one before it is left out. Samples are shuffled and sorted
+    once, and a task's memory holds only what it sorts, which can spill.
     """
     spans = (laps.filter(F.col("lap_time_ms").isNotNull()).dropDuplicates(LAP_KEY)
              .select(*LAP_KEY, "lap_start_ms",
@@ -95,15 +88,16 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
                        F.lit(0).alias("_kind"), F.col("lap_number").alias("_lap"),
                        F.struct("lap_number", "lap_start_ms", "_end", "_open").alias("_lap_info"),
                        *[F.lit(None).cast(samples.schema[c].dataType).alias(c) for c in CHANNELS]))
-    points = clean_samples(samples).select("session_id", "driver",
-                                           F.col("session_time_ms").alias("_t"),
+    points = samples.select("session_id", "driver", F.col("session_time_ms").alias("_t"),
                             F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_lap"),
                             F.lit(None).cast(markers.schema["_lap_info"].dataType)
                             .alias("_lap_info"), *CHANNELS)
-    w = (Window.partitionBy("session_id", "driver").orderBy("_t", "_kind", "_lap")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    current = F.last("_lap_info", ignorenulls=True).over(w)
-    tagged = points.unionByName(markers).withColumn("_cur", current).filter(F.col("_kind") == 1)
+    in_order = Window.partitionBy("session_id", "driver").orderBy("_t", "_kind", "_lap")
+    current = F.last("_lap_info", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sample_before = F.lag(F.when(F.col("_kind") == 1, F.col("_t"))).over(in_order)
+    tagged = (points.unionByName(markers).withColumns({"_cur": current, "_before": sample_before})
+              .filter((F.col("_kind") == 1) & ~F.col("_t").eqNullSafe(F.col("_before"))))
     cur = F.col("_cur")
     candidates = F.concat(
         F.array(F.struct(cur.lap_number.alias("lap_number"), cur.lap_start_ms.alias("lap_start_ms"),

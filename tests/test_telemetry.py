@@ -115,3 +115,17 @@ def test_chosen_laps_have_the_samples_of_all_laps(spark, odd):
     t = Timing.from_root(spark, odd)
     every = t.distance.join(t.fastest_laps.select(*tl.LAP_KEY), tl.LAP_KEY, "left_semi")
     assert sorted(map(str, every.collect())) == sorted(map(str, t.fastest_distance.collect()))
+
+
+def test_samples_are_shuffled_once_and_only_by_session_and_driver(spark):
+    laps = spark.createDataFrame([(1, "a", 1, 0, 1000), (1, "a", 2, 999, 1000)],
+                                 "session_id long, driver string, lap_number long, lap_start_ms long, lap_time_ms long")
+    # Every sample is sent three times; the one at 999 ms lies in both laps.
+    rows = [(1, "a", t, float(t), 0.0, False, 1, 0.0, 0.0) for t in (0, 500, 999, 1500) for _ in range(3)]
+    samples = spark.createDataFrame(rows, "session_id long, driver string, session_time_ms long, speed double, throttle double, "
+                                          "brake boolean, gear long, x double, y double")
+    found = tl.lap_telemetry(laps, samples)
+    assert sorted((r.lap_number, r.time_ms, r.speed) for r in found.collect()) == [
+        (1, 0, 0.0), (1, 500, 500.0), (1, 999, 999.0), (2, 0, 999.0), (2, 501, 1500.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "session_time_ms" in line]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import changes, history
 from pitwall.plans.jobs import backfill, build_warehouse, choose_pages
 from pitwall.plans.warehouse import Warehouse
-from pitwall.session import new_job_dir
+from pitwall.session import new_job_dir, stored
 from pitwall.sources import feed, flatten, sinks
 from pitwall.sources.tables import read_table
 from pitwall.schemas import HISTORY_WIDE
@@ -65,7 +65,7 @@ def start_careers(spark: SparkSession, pages: DataFrame, root: str) -> None:
     wh = Warehouse(pages)
     totals = _season_totals(wh)
     for name, df in totals.items():
-        sinks.write_counted(df, f"{root}/{name}", history.SEASON)
+        sinks.write_counted(df.repartition("series"), f"{root}/{name}", ["series"])
     _write_careers(spark, wh, root, {name: df.schema for name, df in totals.items()})
 
 
@@ -98,7 +98,11 @@ def refresh_careers(spark: SparkSession, pages: DataFrame, root: str) -> None:
     covered = spark.createDataFrame([tuple(s) for s in seasons], "series string, season_year long")
     totals = _season_totals(wh)
     for name, df in totals.items():
-        sinks.replace_partitions(changes.of_keys(df, covered, history.SEASON), f"{root}/{name}", covered)
+        # A folder per series: one per season would be listed by the driver at every read.
+        before = changes.of_keys(sinks.read_landed(spark, root, name, df.schema), covered, ["series"])
+        after = changes.of_keys(before, covered, history.SEASON, "left_anti").unionByName(
+            changes.of_keys(df, covered, history.SEASON))
+        sinks.replace_partitions(stored(after.repartition("series")), f"{root}/{name}", covered.select("series"))
     _write_careers(spark, wh, root, {name: df.schema for name, df in totals.items()})
 
 

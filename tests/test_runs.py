@@ -165,3 +165,13 @@ def test_marts_are_published_only_if_checks_pass(spark, sf0001):
     later = runs.publish_week(spark, pages.union(broken), groups, f"{out}/two", f"{out}/exports").collect()
     assert not any(r.published for r in later)
     assert sorted(glob.glob(f"{out}/exports/*/*/*")) == exported and os.listdir(f"{out}/exports")
+
+
+def test_season_totals_lie_in_one_folder_per_series(spark, sf0001):
+    pages, out = read_table(spark, sf0001, "feed_pages"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs.start_careers(spark, feed.without_newest_run(pages), out)
+    runs.refresh_careers(spark, pages, out)
+    series = {f"series={r.series}" for r in pages.select("series").distinct().collect()}
+    for name in ("driver_totals", "constructor_totals"):
+        assert {os.path.relpath(os.path.dirname(f), f"{out}/{name}")
+                for f in glob.glob(f"{out}/{name}/**/*.parquet", recursive=True)} == series

@@ -358,7 +358,8 @@ def racing_line_offset(spark, root):
 def corner_tyre_wear(spark, root):
     t = _t(spark, root)
     fitted = lp.fitted_laps(t.quick)
-    return track.corner_tyre_wear(stored(tl.lap_distance(t.telemetry_of(fitted))), fitted, t.segments)
+    distance = tl.lap_distance(t.telemetry_of(fitted)).select(*lp.LAP_KEY, "time_ms", "distance")
+    return track.corner_tyre_wear(stored(distance), fitted, t.segments)
 
 
 def teammate_corner_report(spark, root):

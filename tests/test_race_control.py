@@ -88,6 +88,19 @@ def test_live_order_reads_a_table_of_one_file_or_a_folder(spark, files):
     assert _rows(found) == [("a", 1, 4, 0), ("b", 2, 4, 1), ("c", 3, 4, 2)]
 
 
+@pytest.mark.parametrize(("query", "read"), [("corner_tyre_wear", ["distance"])])
+def test_laps_are_stored_with_the_columns_read_later(spark, monkeypatch, query, read):
+    root, kept = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    one = spark.createDataFrame([(1, "a", 1, 1000, "SOFT", 1, 0)], LAPS)
+    for name in ("timing_sessions", "session_results", "lap_times"):
+        write_table(one, root, name)
+    write_table(spark.createDataFrame([(1, "a", 10, 1.0, 2.0)], "session_id long, driver string, session_time_ms long, x double, y double"),
+                root, "car_samples")
+    monkeypatch.setattr(timing, "stored", lambda df: kept.append(df.columns) or df)
+    getattr(timing, query)(spark, root)
+    assert kept == [[*lp.LAP_KEY, "time_ms", *read]]
+
+
 def test_dips_equal_a_walk_both_ways():
     pick = random.Random(6)
     for _ in range(200):

@@ -351,8 +351,9 @@ def similar_laps(spark, root):
 
 def racing_line_offset(spark, root):
     t = _t(spark, root)
-    telemetry = stored(t.telemetry_of(t.quick.filter("quick_for_driver")))  # read once for the line and in every search
-    return track.racing_line_offset(telemetry, tl.reference_laps(t.laps))
+    telemetry = t.telemetry_of(t.quick.filter("quick_for_driver")).select(*lp.LAP_KEY, "time_ms", "x", "y")
+    # Stored, as it is read for the line and in every search.
+    return track.racing_line_offset(stored(telemetry), tl.reference_laps(t.laps))
 
 
 def corner_tyre_wear(spark, root):

@@ -88,7 +88,7 @@ def test_live_order_reads_a_table_of_one_file_or_a_folder(spark, files):
     assert _rows(found) == [("a", 1, 4, 0), ("b", 2, 4, 1), ("c", 3, 4, 2)]
 
 
-@pytest.mark.parametrize(("query", "read"), [("corner_tyre_wear", ["distance"])])
+@pytest.mark.parametrize(("query", "read"), [("racing_line_offset", ["x", "y"]), ("corner_tyre_wear", ["distance"])])
 def test_laps_are_stored_with_the_columns_read_later(spark, monkeypatch, query, read):
     root, kept = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
     one = spark.createDataFrame([(1, "a", 1, 1000, "SOFT", 1, 0)], LAPS)

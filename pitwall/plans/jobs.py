@@ -51,24 +51,25 @@ def choose_pages(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, pages: DataFrame, root: str, first: int | None = None,
-             last: int | None = None) -> DataFrame:
+             last: int | None = None, by_season: bool = True) -> DataFrame:
     """Land the eleven raw tables under ``root``, for all seasons or a range of them.
 
     Invalid pages are set aside with their ids; copies count once and the
     latest run of each season wins. Per-season tables are partitioned by
-    series and season. With ``first`` or ``last`` they keep only that range;
+    series and season, or by series alone without ``by_season``, for tables
+    that are never refreshed season by season. With ``first`` or ``last`` they keep only that range;
     the history-wide tables stay whole. Returns one row per non-empty table
     with its count.
     """
     set_aside_invalid(pages, root)
     current = choose_pages(spark, pages, root)
     if first is None and last is None:
-        return sinks.land_tables(spark, Warehouse(current).raw_tables(), root)
+        return sinks.land_tables(spark, Warehouse(current).raw_tables(), root, by_season)
     first = 0 if first is None else first
     tables = Warehouse(current, first_season=first, last_season=last).raw_tables()
     for name in schemas.PER_SEASON:
         tables[name] = flatten.in_season_range(tables[name], first, last)
-    return sinks.land_tables(spark, tables, root)
+    return sinks.land_tables(spark, tables, root, by_season)
 
 
 def read_raw_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
@@ -137,10 +138,11 @@ def refresh(spark: SparkSession, pages: DataFrame, root: str,
 
 
 def build_warehouse(spark: SparkSession, raw_root: str, status_groups: DataFrame,
-                    root: str, fail_on_error: bool = True) -> DataFrame:
+                    root: str, fail_on_error: bool = True, by_season: bool = True) -> DataFrame:
     """Build staging, the star schema and the marts from landed raw tables.
 
-    Star tables are written first (facts partitioned by series and season),
+    Star tables are written first (facts partitioned by series and season, or
+    by series alone without ``by_season``),
     then read back, so the marts and checks start from the written tables
     rather than from the whole lineage. The data checks run last; an
     error-severity failure raises :class:`QualityGateError` after the tables
@@ -151,8 +153,8 @@ def build_warehouse(spark: SparkSession, raw_root: str, status_groups: DataFrame
     written: dict[str, DataFrame] = {}
     for name in Warehouse.STAR_TABLES + ("enriched_results",):
         df = getattr(wh, name)
-        by = ["series", "season_year"] if name.startswith("fct_") or name == "enriched_results" \
-            else ["series"]
+        seasonal = by_season and (name.startswith("fct_") or name == "enriched_results")
+        by = ["series", "season_year"] if seasonal else ["series"]
         count = sinks.write_counted(df, f"{root}/{name}", by)
         written[name] = sinks.read_landed(spark, root, name, df.schema)
         if name != "enriched_results":

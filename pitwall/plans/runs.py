@@ -133,8 +133,9 @@ def publish_week(spark: SparkSession, pages: DataFrame, status_groups: DataFrame
     """
     previous = Warehouse(choose_pages(spark, feed.without_newest_run(pages), f"{work}/previous"))
     before = sinks.export_tables(spark, previous.marts(), f"{work}/previous_marts")
-    backfill(spark, pages, f"{work}/raw")
-    build_warehouse(spark, f"{work}/raw", status_groups, f"{work}/warehouse", fail_on_error=False)
+    # All tables are built anew each week and read whole, so folders per season would only add small files.
+    backfill(spark, pages, f"{work}/raw", by_season=False)
+    build_warehouse(spark, f"{work}/raw", status_groups, f"{work}/warehouse", fail_on_error=False, by_season=False)
     after = {name: sinks.read_landed(spark, f"{work}/warehouse", name, df.schema) for name, df in before.items()}
     passed = spark.read.parquet(f"{work}/warehouse/quality_report").where("status = 'error'").isEmpty()
     if passed:

@@ -158,6 +158,8 @@ def test_marts_are_published_only_if_checks_pass(spark, sf0001):
     assert {r.mart for r in found} == set(runs.MART_KEYS) and all(r.published for r in found)
     exported = sorted(glob.glob(f"{out}/exports/*/*/*"))
     assert exported
+    # Tables built anew each week have no folders per season.
+    assert glob.glob(f"{out}/one/*/*/series=*") and not glob.glob(f"{out}/one/**/season*=*", recursive=True)
     # A later run whose standings crown two champions, made up for the test.
     newest = pages.where("collection = 'driver_standings'").orderBy(F.desc("batch_id"), F.desc("season")).limit(1)
     broken = newest.withColumns({"batch_id": F.col("batch_id") + 1, "page_id": F.lit(-1).cast("long"),
@@ -167,11 +169,15 @@ def test_marts_are_published_only_if_checks_pass(spark, sf0001):
     assert sorted(glob.glob(f"{out}/exports/*/*/*")) == exported and os.listdir(f"{out}/exports")
 
 
-def test_season_totals_lie_in_one_folder_per_series(spark, sf0001):
-    pages, out = read_table(spark, sf0001, "feed_pages"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_season_totals_lie_in_one_folder_per_series(spark):
+    # Two seasons made up for the test; the later run loads the second one.
+    rows = [_page(k, 1 + k, "results", 2000 + k, None,
+                  [{"season": str(2000 + k), "round": "1", "Results": [_result("d", "t", 5)]}]) for k in range(2)]
+    pages, out = spark.createDataFrame(rows, schemas.FEED_PAGES), _fresh()
     runs.start_careers(spark, feed.without_newest_run(pages), out)
     runs.refresh_careers(spark, pages, out)
-    series = {f"series={r.series}" for r in pages.select("series").distinct().collect()}
     for name in ("driver_totals", "constructor_totals"):
-        assert {os.path.relpath(os.path.dirname(f), f"{out}/{name}")
-                for f in glob.glob(f"{out}/{name}/**/*.parquet", recursive=True)} == series
+        files = glob.glob(f"{out}/{name}/**/*.parquet", recursive=True)
+        assert {os.path.relpath(os.path.dirname(f), f"{out}/{name}") for f in files} == {"series=gp"}
+    seasons = spark.read.parquet(f"{out}/driver_totals").where("driver_id = 'd'").select("season_year")
+    assert _rows(seasons) == [(2000,), (2001,)]

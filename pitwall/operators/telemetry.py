@@ -21,6 +21,7 @@ an as-of lookup that sorts knots and probes together instead of pairing them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,9 @@ TIME_BUCKET_MS = 60_000  # bucket width of the self-join that finds overlapping
 GRID_STEP_M = 10.0  # distance grid for resampling laps
 MINISECTORS = 25
 BROADCAST_LAPS = 100_000  # about 6 MB of session, driver and times
+SAMPLES_PER_TASK = 500_000  # while that takes up to DIRECT_TASKS tasks
+MOST_SAMPLES_PER_TASK = 2_500_000  # about 800 MB when sorted twice
+DIRECT_TASKS = 200  # Spark's spark.shuffle.sort.bypassMergeThreshold
 
 
 def _open_laps(spans: DataFrame, bucket_ms: int) -> DataFrame:
@@ -63,6 +67,18 @@ def _open_laps(spans: DataFrame, bucket_ms: int) -> DataFrame:
             .agg(F.collect_list(F.struct("lap_number", "lap_start_ms", "_end")).alias("_open")))
 
 
+def _sample_tasks(samples: DataFrame) -> int:
+    """How many tasks can sort the samples in memory; the samples are counted for it.
+
+    Rows for more than ``DIRECT_TASKS`` tasks are also sorted before the shuffle,
+    a whole input split at a time. So tasks take up to ``MOST_SAMPLES_PER_TASK``
+    samples before there are more tasks than that.
+    """
+    count = samples.count()
+    wanted = min(math.ceil(count / SAMPLES_PER_TASK), DIRECT_TASKS)
+    return max(wanted, math.ceil(count / MOST_SAMPLES_PER_TASK), samples.sparkSession.sparkContext.defaultParallelism)
+
+
 def lap_telemetry(laps: DataFrame, samples: DataFrame,
                   bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Samples of every timed lap, with time measured from the lap start.
@@ -77,8 +93,8 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
     running at that moment (see :func:`_open_laps`).
 
     Re-sent samples follow each other in the same order, so a sample at the
-    time of the one before it is left out. Samples are shuffled and sorted
-    once, and a task's memory holds only what it sorts, which can spill.
+    time of the one before it is left out. Samples are shuffled once, to as many
+    tasks as their number asks for (see :func:`_sample_tasks`).
     """
     spans = (laps.filter(F.col("lap_time_ms").isNotNull()).dropDuplicates(LAP_KEY)
              .select(*LAP_KEY, "lap_start_ms",
@@ -92,11 +108,12 @@ def lap_telemetry(laps: DataFrame, samples: DataFrame,
                             F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_lap"),
                             F.lit(None).cast(markers.schema["_lap_info"].dataType)
                             .alias("_lap_info"), *CHANNELS)
-    in_order = Window.partitionBy("session_id", "driver").orderBy("_t", "_kind", "_lap")
+    stream = points.unionByName(markers).repartition(_sample_tasks(samples), *SESSION_DRIVER)
+    in_order = Window.partitionBy(*SESSION_DRIVER).orderBy("_t", "_kind", "_lap")
     current = F.last("_lap_info", ignorenulls=True).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sample_before = F.lag(F.when(F.col("_kind") == 1, F.col("_t"))).over(in_order)
-    tagged = (points.unionByName(markers).withColumns({"_cur": current, "_before": sample_before})
+    tagged = (stream.withColumns({"_cur": current, "_before": sample_before})
               .filter((F.col("_kind") == 1) & ~F.col("_t").eqNullSafe(F.col("_before"))))
     cur = F.col("_cur")
     candidates = F.concat(

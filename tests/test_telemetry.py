@@ -129,3 +129,26 @@ def test_samples_are_shuffled_once_and_only_by_session_and_driver(spark):
         (1, 0, 0.0), (1, 500, 500.0), (1, 999, 999.0), (2, 0, 999.0), (2, 501, 1500.0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange" in line and "session_time_ms" in line]
+
+
+def _many_drivers(spark):
+    """Sixty drivers with one lap of 50 samples each, made up for the test."""
+    laps = spark.createDataFrame([(1, f"D{d}", 1, 0, 50_000) for d in range(60)],
+                                 "session_id long, driver string, lap_number long, lap_start_ms long, lap_time_ms long")
+    samples = spark.createDataFrame(
+        [(1, f"D{d}", t * 1000, 36.0, 0.0, False, 1, 0.0, 0.0) for d in range(60) for t in range(50)],
+        "session_id long, driver string, session_time_ms long, speed double, throttle double, brake boolean, "
+        "gear long, x double, y double")
+    return laps, samples
+
+
+def _rows_by_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_tasks_grow_in_number_with_the_samples_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(tl, "SAMPLES_PER_TASK", 100)
+    grid = tl.time_at_distance(tl.lap_distance(tl.lap_telemetry(*_many_drivers(spark))))
+    rows = _rows_by_task(grid)
+    assert sum(rows) == 60 * 50  # 10 metres a second
+    assert max(rows) <= 400

@@ -152,3 +152,16 @@ def test_tasks_grow_in_number_with_the_samples_and_not_in_size(spark, monkeypatc
     rows = _rows_by_task(grid)
     assert sum(rows) == 60 * 50  # 10 metres a second
     assert max(rows) <= 400
+
+
+def test_distance_is_summed_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tl, "SAMPLES_PER_TASK", 100)
+    rows = _rows_by_task(tl.lap_distance(tl.lap_telemetry(*_many_drivers(spark))))
+    assert sum(rows) == 60 * 50
+    assert max(rows) <= 400
+
+
+def test_tasks_get_fuller_before_rows_are_sorted_for_the_shuffle(spark, monkeypatch):
+    for name, value in (("SAMPLES_PER_TASK", 10), ("MOST_SAMPLES_PER_TASK", 50), ("DIRECT_TASKS", 70)):
+        monkeypatch.setattr(tl, name, value)
+    assert [tl._sample_tasks(spark.range(n)) for n in (690, 2000, 5000)] == [69, 70, 100]
